@@ -18,6 +18,7 @@ def spark():
     checkpoint = tempfile.mkdtemp(prefix="vinoscope-test-")
     session = (SparkSession.builder.master("local[4]").appName("vinoscope-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
