@@ -182,3 +182,19 @@ def top_k(df: DataFrame, by: str, k: int, key: str, ascending: bool = False,
     top = df.orderBy(order, F.col(key).asc()).limit(k)
     w = Window.orderBy(order, F.col(key).asc())
     return top.withColumn(position, F.row_number().over(w))
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: OrderSpec, position: str = "position",
+                       group_size: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Add a 1-based ``position`` within each group in ``order``, and optionally the group's size.
+
+    Built on the global ranking with the group columns leading the order, so a
+    large group is spread over several buckets instead of one window task.
+    Order keys must be non-NULL and end with a unique key.
+    """
+    ranked = global_running(df, [(g, True) for g in groups] + list(order), (), rows_per_bucket)
+    stats = ranked.groupBy(*groups).agg(F.min("row_index").alias("__start"), F.count(F.lit(1)).alias("__size"))
+    out = ranked.join(stats, list(groups)).withColumn(position, F.col("row_index") - F.col("__start") + 1)
+    if group_size:
+        out = out.withColumn(group_size, F.col("__size"))
+    return out.drop("row_index", "__start", "__size")
