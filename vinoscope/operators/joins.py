@@ -2,7 +2,7 @@
 
 Spark has no ``validate=`` on joins, so the checks run as a pre-pass: one
 aggregate over the key columns of every checked side (column-pruned scans,
-map-side partial counts), from which at most a few offending keys reach the
+map-side partial counts), from which one summary row per side reaches the
 driver. The join itself stays lazy and is planned by Catalyst and AQE, which
 broadcast a side only when its measured size is under the broadcast threshold.
 """
@@ -25,22 +25,22 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).count().filter(F.col("count") > 1)
 
 
-def assert_unique(sides: Sequence[tuple[DataFrame, str, str]], sample: int = 5) -> None:
-    """Fail if any ``(df, key, label)`` side repeats its key, naming a few offenders.
+def assert_unique(sides: Sequence[tuple[DataFrame, str, str]]) -> None:
+    """Fail if any ``(df, key, label)`` side repeats its key, naming offending keys.
 
     All sides are checked in one job: their keys are cast to text, tagged by
-    side and counted together.
+    side and counted together; only one summary row per side (how many keys
+    repeat, the smallest and largest of them) reaches the driver.
     """
     tagged = [df.select(F.lit(label).alias("side"), F.col(key).cast("string").alias("key"))
               for df, key, label in sides]
     keys = reduce(DataFrame.unionByName, tagged)
-    offenders = (repeated_keys(keys, ["side", "key"])
-                 .limit(sample * max(1, len(sides))).collect())
-    if offenders:
-        by_side: dict[str, list[str]] = {}
-        for row in offenders:
-            by_side.setdefault(row["side"], []).append(f"{row['key']!r} x{row['count']}")
-        detail = "; ".join(f"{side}: {', '.join(v[:sample])}" for side, v in sorted(by_side.items()))
+    summary = (repeated_keys(keys, ["side", "key"]).groupBy("side")
+               .agg(F.count(F.lit(1)).alias("repeated"), F.min("key").alias("first"), F.max("key").alias("last"),
+                    F.max("count").alias("most")).collect())
+    if summary:
+        detail = "; ".join(f"{r['side']}: {r['repeated']} repeated keys, e.g. {r['first']!r} and {r['last']!r} "
+                           f"(up to {r['most']} rows)" for r in sorted(summary, key=lambda r: r["side"]))
         raise JoinCardinalityError(f"repeated join keys ({detail})")
 
 
@@ -105,6 +105,7 @@ def join_funnel(catalog: DataFrame) -> DataFrame:
         F.count_if(F.col("id_web").isNotNull()).alias("with_web_id"),
         F.count_if(F.col("sku").isNotNull()).alias("matched"),
     )
+
     def step(order: int, name: str, products, lost):
         return F.struct(F.lit(order).alias("step_order"), F.lit(name).alias("step"),
                         products.alias("products"), lost.cast("bigint").alias("lost"))

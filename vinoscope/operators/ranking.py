@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vinoscope.session import materialize
+
 SUM_TYPE = "decimal(38,12)"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 SAMPLE_PER_BUCKET = 40
@@ -77,13 +79,17 @@ def with_bucket(df: DataFrame, order: OrderSpec, rows_per_bucket: int = DEFAULT_
 
 
 def global_running(df: DataFrame, order: OrderSpec, sum_cols: Sequence[str] = (),
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, checkpoint: bool = True) -> DataFrame:
     """Add ``row_index`` (1-based global position in ``order``) and ``run_<c>``.
 
     ``run_<c>`` is the inclusive running sum of ``c`` in that order, an exact
     decimal. Order keys must be non-NULL and should end with a unique key so
-    that the order is total.
+    that the order is total. The input is read three times (count and sample,
+    bucket windows, bucket totals), so it is checkpointed first unless
+    ``checkpoint=False``.
     """
+    if checkpoint:
+        df = materialize(df)
     bucketed = with_bucket(df, order, rows_per_bucket)
     w = Window.partitionBy("__bucket").orderBy(*_order_exprs(order))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

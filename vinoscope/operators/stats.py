@@ -182,18 +182,17 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], missing: str = "complete"
 def spearman_matrix(df: DataFrame, cols: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Pearson correlation of average ranks, on rows complete in all columns.
 
-    The complete rows are checkpointed once; each column's rank table (one row
-    per distinct value) is derived from that checkpoint and joined back, so the
-    plan grows linearly with the number of columns.
+    All columns are ranked in one pass: the complete rows get a stable row id
+    and are checkpointed, unpivoted to (row, column, value), ranked per column
+    over distinct values, joined back and pivoted to one row per input row.
     """
-    data = materialize(df.select(*[F.col(c).cast("double") for c in cols]).dropna())
-    ranked = data
-    for c in cols:
-        ranks = value_ranks(data, c, rows_per_bucket=rows_per_bucket).select(
-            F.col("value").alias(c), (F.col("before") + (F.col("cnt") + 1) / 2.0).alias(f"__rank_{c}"))
-        ranked = ranked.join(ranks, c, "left")
-    ranks_only = ranked.select(*[F.col(f"__rank_{c}").alias(c) for c in cols])
-    return pearson_matrix(ranks_only, cols, "complete", out="spearman").drop("complete_rows")
+    data = materialize(df.select(*[F.col(c).cast("double") for c in cols]).dropna()
+                       .withColumn("__rid", F.monotonically_increasing_id()))
+    lf = long_form(data, {c: F.col(c) for c in cols}, name="col", value="value", keep=["__rid"])
+    ranks = value_ranks(lf, "value", by=["col"], rows_per_bucket=rows_per_bucket).select(
+        "col", "value", (F.col("before") + (F.col("cnt") + 1) / 2.0).alias("rank"))
+    wide = lf.join(ranks, ["col", "value"]).groupBy("__rid").pivot("col", list(cols)).agg(F.first("rank"))
+    return pearson_matrix(wide, cols, "complete", out="spearman").drop("complete_rows")
 
 
 def correlation_gaps(pearson: DataFrame, spearman: DataFrame, cols: Sequence[str], k: int = 4) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vinoscope.operators import feeds
+from vinoscope.session import materialize
 from vinoscope.sources.extracts import PAYLOAD_SCHEMA
 from vinoscope.sources.feeds import parse_feeds, unreadable_feeds
 
@@ -88,7 +89,9 @@ def process_batch(batch: DataFrame, batch_id: int, paths: DigestPaths, seen: Dat
     """Digest one micro-batch of payloads: report, score, filter, de-duplicate, write."""
     spark = batch.sparkSession
     _write_partition(unreadable_feeds(batch), paths.unreadable, batch_id)
-    retained = feeds.retain(feeds.recent(feeds.score_entries(parse_feeds(batch), lexicon), days))
+    # Checkpointed so that the filters below do not re-run parsing and scoring.
+    scored = materialize(feeds.score_entries(parse_feeds(batch), lexicon))
+    retained = feeds.retain(feeds.recent(scored, days))
     known = seen.select("link")
     earlier = _earlier_state(spark, paths, batch_id)
     if earlier is not None:
