@@ -73,7 +73,7 @@ def test_isolation_forest_laws(spark, small_dir):
 
 def test_lof_matches_brute_force(spark, small_dir):
     feats = detect.price_features(dj.base_frame(spark, small_dir)).select("product_id", "features")
-    got = {r.product_id: r.lof for r in local_outlier_factor(feats, max_cell=64, base_width=1.0).collect()}
+    got = {r.product_id: r.lof for r in local_outlier_factor(feats, leaf_size=32).collect()}
     rows = [r for r in feats.collect() if r.features is not None]
     keys = np.array([r.product_id for r in rows])
     x = np.array([r.features for r in rows], dtype=float)

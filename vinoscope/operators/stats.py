@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vinoscope.functions.hashing import seeded_rank
 from vinoscope.functions.normal import filliben_position, norm_ppf, shapiro_wilk
 from vinoscope.operators.ranking import DEFAULT_ROWS_PER_BUCKET, exact_quantiles, global_running, value_ranks
-from vinoscope.session import materialize
+from vinoscope.session import materialize, ship_library
 
 
 def long_form(df: DataFrame, columns: dict[str, Column], name: str = "variable", value: str = "x",
@@ -52,6 +52,7 @@ def normality_test(df: DataFrame, columns: dict[str, Column], key: str, by: Sequ
     rows per group on each partition before the shuffle, so a large group never
     travels whole. Each task then tests at most ``n`` values.
     """
+    ship_library()
     lf = long_form(df, columns, keep=[*by, key]).filter(F.col("x").isNotNull())
     keys = [*by, "variable"]
     w = Window.partitionBy(*keys).orderBy(seeded_rank(F.lit(seed), F.col(key)), F.col(key))

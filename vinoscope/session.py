@@ -59,3 +59,17 @@ def materialize(df, eager: bool = True):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def ship_library() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs defined here call helpers of this package; registering the
+    package with Spark's pickler makes each task carry that code, so workers
+    need no installed copy of the library.
+    """
+    from pyspark import cloudpickle
+
+    import vinoscope
+
+    cloudpickle.register_pickle_by_value(vinoscope)
