@@ -31,9 +31,11 @@ def write_catalog_outputs(build: cat.CatalogBuild, out_dir: str) -> dict[str, st
     paths = {name: os.path.join(out_dir, name) for name in
              ("catalog", "correction_register", "web_filter_audit", "join_coverage", "parameters")}
     build.catalog.write.mode("overwrite").parquet(paths["catalog"])
+    written = build.catalog.sparkSession.read.parquet(paths["catalog"])
     build.register.write.mode("overwrite").parquet(paths["correction_register"])
     build.web_audit.coalesce(1).write.mode("overwrite").parquet(paths["web_filter_audit"])
-    build.coverage.coalesce(1).write.mode("overwrite").parquet(paths["join_coverage"])
+    # Coverage is counted on the written catalog rather than by joining again.
+    joins.join_coverage(written).coalesce(1).write.mode("overwrite").parquet(paths["join_coverage"])
     build.params_frame().coalesce(1).write.mode("overwrite").parquet(paths["parameters"])
     return paths
 
