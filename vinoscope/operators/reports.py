@@ -17,6 +17,11 @@ def revenue_bridge(listed: DataFrame) -> DataFrame:
     return agg.select("gross_revenue", (F.col("gross_revenue") - F.col("net_revenue")).alias("vat"), "net_revenue")
 
 
+def stock_totals(catalog: DataFrame) -> DataFrame:
+    """Total stock value at cost and total units over all products, matched or not."""
+    return catalog.agg(F.sum("stock_value").alias("total_stock_value"), F.sum("stock_quantity").alias("total_units"))
+
+
 def coverage_methods(listed: DataFrame) -> dict[str, object]:
     """The two coverage formulas compared: annualised (infinite is missing) and monthly."""
     return {"annualised": kpi.annualised_months_of_stock("stock_quantity", "total_sales", "null"),

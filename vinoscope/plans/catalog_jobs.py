@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vinoscope.functions import kpi
 from vinoscope.operators import catalog as cat
-from vinoscope.operators import clean, joins
+from vinoscope.operators import clean, joins, reports
 from vinoscope.operators.concentration import concentration, pareto_curve
 from vinoscope.session import run_dir
 from vinoscope.sources.extracts import read_extracts
@@ -171,8 +171,7 @@ def headline_figures_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stock_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = catalog_frame(spark, source_dir)
-    return c.agg(F.sum("stock_value").alias("total_stock_value"), F.sum("stock_quantity").alias("total_units"))
+    return reports.stock_totals(catalog_frame(spark, source_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
