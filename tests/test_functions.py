@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vinoscope.functions import kpi
-from vinoscope.functions.normal import filliben_position, norm_ppf, shapiro_wilk
+from vinoscope.functions.normal import filliben_position, norm_ppf, shapiro_wilk, with_norm_ppf
 from vinoscope.sources.sinks import write_table
 
 
@@ -19,8 +19,10 @@ def test_norm_ppf_matches_python(spark):
     ps = [1e-12, 1e-6, 0.001, 0.02, 0.075, 0.3, 0.5, 0.7, 0.925, 0.98, 0.999, 1 - 1e-9]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     got = [r[0] for r in df.select(norm_ppf(F.col("p"))).collect()]
-    for p, g in zip(ps, got):
+    staged = [r["z"] for r in with_norm_ppf(df, "p", "z").collect()]
+    for p, g, h in zip(ps, got, staged):
         assert g == pytest.approx(NormalDist().inv_cdf(p), rel=1e-12, abs=1e-12)
+        assert h == g
 
 
 def test_filliben_positions(spark):

@@ -53,6 +53,26 @@ def norm_ppf(p: Column) -> Column:
              .when(F.abs(q) <= 0.425, central).otherwise(signed_tail))
 
 
+def with_norm_ppf(df, p: str, out: str):
+    """Add ``out`` = standard normal quantile of column ``p``, computing shared terms once.
+
+    Same values as :func:`norm_ppf`; the intermediate terms are columns, so the
+    input expression is not copied into every branch of the generated code.
+    """
+    pc = F.col(p)
+    staged = df.withColumn("__q", pc - F.lit(0.5)).withColumn(
+        "__rt", F.sqrt(-F.log(F.least(pc, F.lit(1.0) - pc))))
+    q, rt = F.col("__q"), F.col("__rt")
+    r_central = F.lit(0.180625) - q * q
+    central = q * _poly(_A, r_central) / _poly(_B, r_central)
+    near = _poly(_C, rt - F.lit(1.6)) / _poly(_D, rt - F.lit(1.6))
+    far = _poly(_E, rt - F.lit(5.0)) / _poly(_F, rt - F.lit(5.0))
+    tail = F.when(rt <= 5.0, near).otherwise(far)
+    value = (F.when((pc <= 0) | (pc >= 1), F.lit(None).cast("double"))
+              .when(F.abs(q) <= 0.425, central).otherwise(F.when(q < 0, -tail).otherwise(tail)))
+    return staged.withColumn(out, value).drop("__q", "__rt")
+
+
 def filliben_position(i: Column, n: Column) -> Column:
     """Filliben plotting position of rank ``i`` among ``n``: ``0.5^(1/n)`` last, its complement first."""
     last = F.pow(F.lit(0.5), F.lit(1.0) / n)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinoscope.functions.hashing import seeded_rank
-from vinoscope.functions.normal import filliben_position, norm_ppf, shapiro_wilk
+from vinoscope.functions.normal import filliben_position, shapiro_wilk, with_norm_ppf
 from vinoscope.operators.ranking import DEFAULT_ROWS_PER_BUCKET, exact_quantiles, global_running, value_ranks
 from vinoscope.session import materialize, ship_library
 
@@ -76,8 +76,9 @@ def qq_points(df: DataFrame, value: Column, key: str, rows_per_bucket: int = DEF
     n = vals.agg(F.count(F.lit(1)).alias("__n"))
     out = ranked.join(F.broadcast(n.withColumn("__g", F.lit(0))), F.lit(0) == F.col("__g"))
     pos = filliben_position(F.col("row_index").cast("double"), F.col("__n").cast("double"))
+    out = with_norm_ppf(out.withColumn("__pos", pos), "__pos", "__z")
     return out.select(F.col("row_index").cast("bigint").alias("position"), "value",
-                      F.when(F.col("__n") == 1, F.lit(0.0)).otherwise(norm_ppf(pos)).alias("theoretical"))
+                      F.when(F.col("__n") == 1, F.lit(0.0)).otherwise(F.col("__z")).alias("theoretical"))
 
 
 def qq_line(points: DataFrame) -> DataFrame:
