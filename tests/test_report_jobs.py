@@ -16,9 +16,9 @@ def _pairs(module, names):
 
 
 PAIRS = (
-    _pairs(rj, ["revenue_bridge", "revenue_concentration", "lorenz_table", "top20_revenue_share",
-                "pareto_within_top20", "top20_by_revenue", "top20_by_units", "top20_by_coverage",
-                "top3_suspects_by_stock_value", "slow_movers", "coverage_comparison", "dormant_stock",
+    _pairs(rj, ["revenue_bridge", "revenue_concentration", "lorenz_table", "top_revenue_share",
+                "pareto_within_top", "top_products_by_revenue", "top_products_by_units", "top_products_by_coverage",
+                "top_suspects_by_stock_value", "slow_movers", "coverage_comparison", "dormant_stock",
                 "margin_summary", "margin_by_family", "legacy_margin_by_family", "weighted_margin_by_family",
                 "price_review", "price_review_counts"])
     + _pairs(sj, ["price_shape_stats", "price_histogram", "log_price_histogram", "coverage_histogram",

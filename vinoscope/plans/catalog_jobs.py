@@ -174,7 +174,7 @@ def stock_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.stock_totals(catalog_frame(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 CLEAN_ERP_SQL = """
 SELECT product_id, onsale_web,

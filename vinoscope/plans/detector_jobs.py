@@ -147,7 +147,7 @@ def detector_recall_by_error_type_job(spark: SparkSession, source_dir: str) -> D
     return detector_tables(spark, source_dir)["recall_by_type"]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 _BASE = f"WITH base AS ({EVALUATION_BASE_SQL})"
 

@@ -49,7 +49,7 @@ def inspect_erp_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame
     return profile.inspect(flagged, F.col("negative_price") | F.col("negative_stock") | F.col("missing_value"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 PROFILE_WEB_COLUMNS_SQL = """
 SELECT * FROM (

@@ -29,11 +29,11 @@ def revenue_concentration_job(spark: SparkSession, source_dir: str) -> DataFrame
     return conc.concentration(conc.pareto_curve(catalog_frame(spark, source_dir)))
 
 
-def top20_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_revenue_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return conc.top_share(catalog_frame(spark, source_dir), "net_revenue", "product_id", 20)
 
 
-def pareto_within_top20_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def pareto_within_top_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lst = _listed(spark, source_dir).withColumn("gross_revenue", kpi.gross_revenue("price", "total_sales"))
     rev = conc.pareto_within_top(lst, "gross_revenue").select(F.lit("gross_revenue").alias("measure"), "*")
     units = conc.pareto_within_top(lst, "total_sales").select(F.lit("units").alias("measure"), "*")
@@ -49,20 +49,20 @@ def _top(spark, source_dir, by, k, cols, lst=None):
     return top_k(lst, by, k, "product_id").select(F.col("position").cast("int"), *cols)
 
 
-def top20_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _top(spark, source_dir, "net_revenue", 20, ["product_id", "product_type", "total_sales", "net_revenue"])
 
 
-def top20_by_units_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_units_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _top(spark, source_dir, "total_sales", 20, ["product_id", "product_type", "total_sales", "net_revenue"])
 
 
-def top20_by_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_products_by_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _top(spark, source_dir, "months_of_stock", 20,
                 ["product_id", "stock_quantity", "total_sales", "months_of_stock"])
 
 
-def top3_suspects_by_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_suspects_by_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     suspects = _listed(spark, source_dir).filter(F.col("price_suspect"))
     return _top(spark, source_dir, "stock_value", 3, ["product_id", "price", "purchase_price", "stock_value"],
                 suspects)
@@ -104,7 +104,7 @@ def price_review_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.price_review_counts(_listed(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 REVENUE_BRIDGE_SQL = with_catalog("""
 SELECT sum(price * total_sales) AS gross_revenue, sum(price * total_sales) - sum(net_revenue) AS vat,
@@ -135,7 +135,7 @@ SELECT rank, rank / n AS x, cumulative_share AS observed, rank / n AS equality,
 FROM r
 """)
 
-TOP20_REVENUE_SHARE_SQL = with_catalog("""
+TOP_REVENUE_SHARE_SQL = with_catalog("""
 , v AS (SELECT product_id, net_revenue FROM catalog WHERE net_revenue IS NOT NULL),
 t AS (SELECT sum(net_revenue) AS top_revenue FROM
         (SELECT net_revenue FROM v ORDER BY net_revenue DESC, product_id LIMIT 20))
@@ -144,7 +144,7 @@ SELECT top_revenue, (SELECT sum(net_revenue) FROM v) AS total_revenue,
 FROM t
 """)
 
-PARETO_WITHIN_TOP20_SQL = with_catalog("""
+PARETO_WITHIN_TOP_SQL = with_catalog("""
 , g AS (SELECT product_id, price * total_sales AS v FROM catalog WHERE sku IS NOT NULL),
 u AS (SELECT product_id, total_sales AS v FROM catalog WHERE sku IS NOT NULL),
 m AS (SELECT 'gross_revenue' AS measure, * FROM (SELECT * FROM g WHERE v IS NOT NULL ORDER BY v DESC, product_id LIMIT 20)
@@ -166,10 +166,10 @@ FROM catalog WHERE {where} ORDER BY {by} DESC NULLS LAST, product_id LIMIT {k}
 """)
 
 
-TOP20_BY_REVENUE_SQL = _top_sql("net_revenue", 20, "product_id, product_type, total_sales, net_revenue")
-TOP20_BY_UNITS_SQL = _top_sql("total_sales", 20, "product_id, product_type, total_sales, net_revenue")
-TOP20_BY_COVERAGE_SQL = _top_sql("months_of_stock", 20, "product_id, stock_quantity, total_sales, months_of_stock")
-TOP3_SUSPECTS_BY_STOCK_VALUE_SQL = _top_sql("stock_value", 3, "product_id, price, purchase_price, stock_value",
+TOP_PRODUCTS_BY_REVENUE_SQL = _top_sql("net_revenue", 20, "product_id, product_type, total_sales, net_revenue")
+TOP_PRODUCTS_BY_UNITS_SQL = _top_sql("total_sales", 20, "product_id, product_type, total_sales, net_revenue")
+TOP_PRODUCTS_BY_COVERAGE_SQL = _top_sql("months_of_stock", 20, "product_id, stock_quantity, total_sales, months_of_stock")
+TOP_SUSPECTS_BY_STOCK_VALUE_SQL = _top_sql("stock_value", 3, "product_id, price, purchase_price, stock_value",
                                             "sku IS NOT NULL AND price_suspect")
 
 SLOW_MOVERS_SQL = with_catalog("""

@@ -75,7 +75,7 @@ def correlation_gaps_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.correlation_gaps(stats.pearson_matrix(lst, MEASURES), stats.spearman_matrix(lst, MEASURES), MEASURES)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 
 PRICE_SHAPE_STATS_SQL = with_catalog("""
 , v AS (SELECT 'net_price' AS variable, net_price AS x FROM catalog WHERE sku IS NOT NULL AND net_price > 0
