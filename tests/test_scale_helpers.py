@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from vinoscope.operators.concentration import concentration, pareto_curve
 from vinoscope.operators.joins import JoinCardinalityError, checked_join, skew_tolerant_left_join
