@@ -73,3 +73,11 @@ def ship_library() -> None:
     import vinoscope
 
     cloudpickle.register_pickle_by_value(vinoscope)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked through Hadoop's file system API (any storage Spark reads)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
