@@ -161,7 +161,7 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], missing: str = "complete"
     """
     data = df.select(*[F.col(c).cast("double") for c in cols])
     if missing == "complete":
-        data = data.dropna()
+        return _pearson_complete(data.dropna(), cols, out, count_name)
     aggs = []
     for i, j in _pairs(cols):
         a, b = F.col(cols[i]), F.col(cols[j])
@@ -181,6 +181,26 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str], missing: str = "complete"
     return wide.select(F.inline(items))
 
 
+def _pearson_complete(data: DataFrame, cols: Sequence[str], out: str, count_name: str) -> DataFrame:
+    """Pearson matrix of NULL-free rows: one deviation per column, one covariance per unordered pair."""
+    n = len(cols)
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    aggs += [F.stddev_samp(c).alias(f"__s_{i}") for i, c in enumerate(cols)]
+    aggs += [F.covar_samp(cols[i], cols[j]).alias(f"__c_{i}_{j}") for i in range(n) for j in range(i + 1, n)]
+    wide = data.agg(*aggs)
+
+    def corr(i: int, j: int) -> Column:
+        if i == j:
+            return F.when((F.col("__n") >= 2) & (F.col(f"__s_{i}") > 0), F.lit(1.0))
+        a, b = min(i, j), max(i, j)
+        ok = (F.col("__n") >= 2) & (F.col(f"__s_{a}") > 0) & (F.col(f"__s_{b}") > 0)
+        return F.when(ok, F.try_divide(F.col(f"__c_{a}_{b}"), F.col(f"__s_{a}") * F.col(f"__s_{b}")))
+
+    items = F.array(*[F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), corr(i, j).alias(out),
+                               F.col("__n").alias(count_name)) for i, j in _pairs(cols)])
+    return wide.select(F.inline(items))
+
+
 def spearman_matrix(df: DataFrame, cols: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Pearson correlation of average ranks, on rows complete in all columns.
 
