@@ -31,18 +31,23 @@ def get_spark(app_name: str = "vinoscope", master: str | None = None, **conf: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``. When the setting is absent (a local run or
-    a test), a fresh folder is created and recorded in the session so that later
-    calls agree. On a cluster the setting must name shared storage.
+    Read from ``spark.checkpoint.dir``, which on a cluster must name shared
+    storage. Without the setting, a folder that the caller gave to
+    ``SparkContext.setCheckpointDir`` is used; failing that, a session whose
+    driver and executors share one machine (``local[...]``) gets a fresh folder,
+    and any other session an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="vinoscope-")
-        spark.conf.set("spark.checkpoint.dir", path)
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vinoscope-"))
+    return sc.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
