@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinoscope.session import materialize
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the trees of linked positions in place, until each position points at its lowest."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while True:
+            above = root[root]
+            if (above == root).all():
+                break
+            root[:] = above
+
+
 def _toward_lowest(pairs: DataFrame, whole: bool) -> DataFrame:
     """Link the neighbours of each node to its lowest neighbour.
 

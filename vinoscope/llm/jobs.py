@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinoscope.llm import bpe, exact_dedup, mixing, simhash, toxicity
+from vinoscope.llm import archives, bpe, embeddings, exact_dedup, mixing, passages, pseudonyms, secrets, simhash, toxicity
+from vinoscope.session import run_dir
 
 #: Source weights in turn, and the mix's share of all words.
 MIX_WEIGHTS, MIX_SHARE = (3.0, 1.0, 2.0), 1.5
@@ -69,3 +70,41 @@ def source_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def equal_texts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents grouped by identical text; the largest identifier stays."""
     return exact_dedup.group_equal_texts(_table(spark, source_dir, "documents"), keep="largest")
+
+
+def near_vectors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label at a cosine of 0.93 or more."""
+    return embeddings.link_vectors(_table(spark, source_dir, "embeddings"), least_cosine=0.93)
+
+
+def web_archive_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and describe each record by what was read."""
+    packages = archives.write_archives(_table(spark, source_dir, "pages"), run_dir(spark, "archives"))
+    records = archives.read_archives(packages)
+    digest = F.coalesce(F.sha2("payload", 256), F.col("payload_digest"))
+    size = F.coalesce(F.octet_length("payload").cast("long"), F.col("payload_bytes"))
+    return records.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the 13-word passages that an earlier document has."""
+    left = passages.remove_repeated_passages(_table(spark, source_dir, "documents"), window=13)
+    return left.select("doc_id", "n_words", "n_removed", _utf8_sha256(F.col("kept_text")).alias("kept_sha256"))
+
+
+def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials in every document: counts by strong kind, and all spans."""
+    found = secrets.find_secrets(_table(spark, source_dir, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"].isin(*secrets.STRONG))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in secrets.STRONG]
+    return found.select("doc_id", *counts, _utf8_sha256(secrets.spans_text(strong)).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def pseudonyms_job(spark: SparkSession, source_dir: str, key: str = "vinoscope") -> DataFrame:
+    """Every document with its personal data replaced, and how many values of each kind it had."""
+    replaced = pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), key)
+    kinds = F.transform("found", lambda f: f["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pseudonyms.KINDS]
+    return replaced.select("doc_id", *counts, "text", "found")

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinoscope.llm.components import connected_components
+from vinoscope.llm.components import connected_components, merge_roots
 from vinoscope.session import materialize, ship_library
 
 SEED = 42
@@ -105,7 +105,7 @@ def roots_within(codes: np.ndarray, group: np.ndarray, max_bits: int) -> np.ndar
         near = np.bitwise_count((every[a] ^ every[b]) & shared[a] & shared[b]) <= max_bits
         a, b = a[near], b[near]
         if level == 0:
-            _join_roots(root, a, b)
+            merge_roots(root, a, b)
             continue
         left, right = first[a], first[b]
         many_left, many_right = first[a + 1] - left, first[b + 1] - right
@@ -120,20 +120,6 @@ def roots_within(codes: np.ndarray, group: np.ndarray, max_bits: int) -> np.ndar
     return out
 
 
-def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the trees of linked positions in place, until each position points at its lowest."""
-    while len(a):
-        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-        apart = low != high
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, high[apart], low[apart])
-        while True:
-            above = root[root]
-            if (above == root).all():
-                break
-            root[:] = above
-
-
 def link_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints (``code``) within ``max_bits`` of each other.
 
