@@ -5,25 +5,27 @@ parsed, scored and filtered, then de-duplicated against the published-link
 state in ``foreachBatch``:
 
 * the state is the initial seen-links table plus the links emitted by earlier
-  batches, stored in ``state/batch_id=N``;
-* each batch overwrites only its own ``batch_id`` partitions (entries, digest,
-  unreadable payloads, state) and anti-joins only against batches before it, so
-  a batch replayed after a failure writes the same rows again instead of
-  adding copies;
+  batches of this and any earlier stream checkpoint;
+* each batch overwrites only its own partitions and anti-joins only against
+  batches before it, so a batch replayed after a failure writes the same rows
+  again, under its first date, instead of adding copies;
 * the stream checkpoint remembers consumed files, so a second run on the same
   input emits nothing.
 
-A dry run writes the digest but saves no state.
+A dry run has a folder of its own for checkpoint, outputs and state, so it shows each
+link once and the next real run still publishes it.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,48 +65,71 @@ class DigestPaths:
     def unreadable(self) -> str:
         return os.path.join(self.root, "unreadable")
 
+    @property
+    def runs(self) -> str:
+        return os.path.join(self.root, "runs")
+
+
+_BATCH = ["stream", "batch_id"]
+_STATE_SCHEMA = "link string, first_seen timestamp, stream string, batch_id int"
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
+def _write_partition(df: DataFrame, path: str, stream: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    (df.withColumns({"stream": F.lit(stream), "batch_id": F.lit(batch_id)}).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*by, *_BATCH).parquet(path))
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write (works on any file system)."""
+
+def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write; any other fault is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
 
+def _stream_id(spark: SparkSession, paths: DigestPaths) -> str:
+    """The id that the stream checkpoint keeps; batch numbers start anew with a new one."""
+    return json.loads(spark.read.text(os.path.join(paths.checkpoint, "metadata")).first()[0])["id"]
 
-def _earlier_state(spark: SparkSession, paths: DigestPaths, batch_id: int) -> DataFrame | None:
-    state = _read_if_exists(spark, paths.state)
+
+def _earlier_state(spark: SparkSession, paths: DigestPaths, stream: str, batch_id: int) -> DataFrame | None:
+    state = _read_if_exists(spark, paths.state, _STATE_SCHEMA)
     if state is None:
         return None
-    return state.filter(F.col("batch_id") < batch_id).select("link")
+    return state.filter((F.col("stream") != stream) | (F.col("batch_id") < batch_id)).select("link")
+
+
+def _run_date(spark: SparkSession, paths: DigestPaths, stream: str, batch_id: int) -> Column:
+    """The date of the batch's first run, or today."""
+    runs = _read_if_exists(spark, paths.runs, "run_date date, stream string, batch_id int")
+    first = runs and runs.filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).select("run_date").first()
+    return F.lit(first[0]) if first else F.current_date()
 
 
 def process_batch(batch: DataFrame, batch_id: int, paths: DigestPaths, seen: DataFrame,
-                  lexicon: Sequence[tuple[int, str, int]], dry_run: bool = False, days: int = feeds.RECENT_DAYS) -> None:
-    """Digest one micro-batch of payloads: report, score, filter, de-duplicate, write."""
+                  lexicon: Sequence[tuple[int, str, int]], days: int = feeds.RECENT_DAYS, stream: str = "single") -> None:
+    """Digest one micro-batch of payloads: report, score, filter, de-duplicate, write.
+
+    A batch without news leaves no digest rows, but its row in ``runs`` says so.
+    """
     spark = batch.sparkSession
-    _write_partition(unreadable_feeds(batch), paths.unreadable, batch_id)
+    date = _run_date(spark, paths, stream, batch_id)
+    _write_partition(unreadable_feeds(batch), paths.unreadable, stream, batch_id)
     # Checkpointed so that the filters below do not re-run parsing and scoring.
     scored = materialize(feeds.score_entries(parse_feeds(batch), lexicon))
     retained = feeds.retain(feeds.recent(scored, days))
     known = seen.select("link")
-    earlier = _earlier_state(spark, paths, batch_id)
+    earlier = _earlier_state(spark, paths, stream, batch_id)
     if earlier is not None:
         known = known.unionByName(earlier)
-    new = feeds.unseen(retained, known)
-    # The entries of this batch are written once and re-read, so the digest and
-    # the state are derived from the same rows.
-    _write_partition(new, paths.entries, batch_id)
-    emitted = spark.read.parquet(os.path.join(paths.entries, f"batch_id={batch_id}"))
-    run_digest = feeds.digest(emitted).withColumn("run_date", F.current_date())
-    _write_partition(run_digest, paths.digest, batch_id)
-    if not dry_run:
-        _write_partition(emitted.select("link", F.col("fetched_at").alias("first_seen")), paths.state, batch_id)
+    # Checkpointed so that entries, digest and state hold the same rows.
+    new = materialize(feeds.unseen(retained, known))
+    _write_partition(new, paths.entries, stream, batch_id)
+    _write_partition(feeds.digest(new).withColumn("run_date", date), paths.digest, stream, batch_id, by=["run_date"])
+    _write_partition(new.select("link", F.col("fetched_at").alias("first_seen")), paths.state, stream, batch_id)
+    _write_partition(new.agg(F.count(F.lit(1)).alias("new_entries")).withColumn("run_date", date), paths.runs, stream, batch_id)
 
 
 def start_digest_stream(spark: SparkSession, payload_path: str, seen: DataFrame,
@@ -113,7 +138,8 @@ def start_digest_stream(spark: SparkSession, payload_path: str, seen: DataFrame,
     """Start the incremental digest over every payload file available now.
 
     ``payload_path`` is a folder of payload files; ``file_glob`` restricts it
-    to matching file names (for a folder that also holds other tables).
+    to matching file names (for a folder that also holds other tables). A dry run
+    reads all files again and writes to a new folder under ``root/dry-run``.
     """
     paths = DigestPaths(root)
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
@@ -123,8 +149,12 @@ def start_digest_stream(spark: SparkSession, payload_path: str, seen: DataFrame,
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(payload_path)
     seen = seen.select("link").distinct()
+    if dry_run:
+        published = _read_if_exists(spark, paths.state, _STATE_SCHEMA)
+        seen = seen if published is None else seen.union(published.select("link"))
+        paths = DigestPaths(os.path.join(root, "dry-run", uuid.uuid4().hex))
     return (stream.writeStream
-            .foreachBatch(lambda df, bid: process_batch(df, bid, paths, seen, lexicon, dry_run))
+            .foreachBatch(lambda df, bid: process_batch(df, bid, paths, seen, lexicon, stream=_stream_id(spark, paths)))
             .option("checkpointLocation", paths.checkpoint)
             .trigger(availableNow=True)
             .start())
@@ -132,16 +162,16 @@ def start_digest_stream(spark: SparkSession, payload_path: str, seen: DataFrame,
 
 def emitted_digest(spark: SparkSession, root: str) -> DataFrame:
     """The digest over every entry the stream has emitted so far."""
-    entries = _read_if_exists(spark, DigestPaths(root).entries)
+    entries = _read_if_exists(spark, DigestPaths(root).entries, _ENTRY_SCHEMA)
     if entries is None:
         return feeds.digest(spark.createDataFrame([], _ENTRY_SCHEMA))
-    return feeds.digest(entries.drop("batch_id"))
+    return feeds.digest(entries)
 
 
 def state_table(spark: SparkSession, root: str, seen: DataFrame) -> DataFrame:
     """Published links: the initial state (earliest time per link) plus links the stream emitted."""
     base = seen.groupBy("link").agg(F.min("first_seen").alias("first_seen"))
-    state = _read_if_exists(spark, DigestPaths(root).state)
+    state = _read_if_exists(spark, DigestPaths(root).state, _STATE_SCHEMA)
     if state is None:
         return base
     new = state.select("link", "first_seen")
