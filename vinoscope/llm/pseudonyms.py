@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 #: Kinds and their patterns, tried in this order at each place.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d/.])[0-3]\d([/.])[01]\d\1(?:19|20)\d\d(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+#: Every match holds one of these, and most texts hold none.
+SIGN = "[@0-9]"
 #: Dates that are permuted among each other: the days from 1900 to 2099, as two factors.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 
@@ -121,7 +123,9 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     ignored. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    matched = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("matches"))
+    matches = F.when(F.regexp_like(text, F.lit(SIGN)), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(
+        F.array().cast("array<string>"))
+    matched = docs.select(F.col(id_col).alias("id"), text.alias("text"), matches.alias("matches"))
     replaced = matched.withColumn("found", F.transform("matches", lambda m: F.struct(
         classify(m).alias("kind"), m.alias("original"), pseudonym(m, key).alias("pseudonym"))))
     pieces = F.flatten(F.transform(F.arrays_zip(F.split("text", ANY, -1).alias("gap"), F.col("found")),
