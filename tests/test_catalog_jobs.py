@@ -24,6 +24,7 @@ PAIRS = [
     (cj.join_coverage_job, cj.JOIN_COVERAGE_SQL),
     (cj.join_funnel_job, cj.JOIN_FUNNEL_SQL),
     (cj.unmatched_products_job, cj.UNMATCHED_PRODUCTS_SQL),
+    (cj.unmatched_web_products_job, cj.UNMATCHED_WEB_PRODUCTS_SQL),
     (cj.unmatched_by_reason_job, cj.UNMATCHED_BY_REASON_SQL),
     (cj.listed_products_job, cj.LISTED_PRODUCTS_SQL),
     (cj.legacy_kpis_job, cj.LEGACY_KPIS_SQL),
@@ -90,3 +91,8 @@ def test_cleaning_idempotent(spark, mid_dir):
     twice = once.select("product_id", F.col("price").alias("price_before")).withColumn(
         "fixed", F.when(F.col("price_before") < 0, -F.col("price_before")).otherwise(F.col("price_before")))
     assert twice.filter(~F.col("fixed").eqNullSafe(F.col("price_before"))).count() == 0
+
+
+def test_parameters_are_those_of_the_run(spark, small_dir):
+    got = {r.parameter: r.value for r in cj.catalog_parameters_job(spark, small_dir).collect()}
+    assert got == {"vat_rate": 0.20, "sales_months": 1.0, "ratio_min": 1.05, "ratio_max": 3.0}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from vinoscope.operators import detect, evaluate
-from vinoscope.operators.iforest import isolation_forest
+from vinoscope.operators.iforest import isolation_forest, tree_samples
 from vinoscope.operators.lof import brute_force_lof, local_outlier_factor
 from vinoscope.plans import detector_jobs as dj
 
@@ -80,3 +80,40 @@ def test_lof_matches_brute_force(spark, small_dir):
     want = brute_force_lof(x, keys, 20)
     for key, w in zip(keys, want):
         assert got[int(key)] == pytest.approx(w, rel=1e-9)
+
+
+def test_each_tree_samples_the_whole_group(spark):
+    df = spark.range(20_000).select(F.col("id").alias("product_id"), F.array(F.col("id").cast("double")).alias("features"))
+    got = tree_samples(df, "features", "product_id", [], trees=200, sample_size=256, seed=1)
+    per_tree = [r["count"] for r in got.groupBy("tree").count().collect()]
+    assert len(per_tree) == 200 and min(per_tree) >= 256 and max(per_tree) < 600
+    # 200 draws of about 384 rows each: nearly every row of the 20,000 is in some tree.
+    assert got.select("product_id").distinct().count() > 19_000
+
+
+def test_price_features_known_answers(spark):
+    df = spark.createDataFrame([(1, 1.0, 1.0, 0.0), (2, float(np.e ** 2), 1.0, -3.0), (3, None, 1.0, 5.0)],
+                               "product_id int, price double, purchase_price double, total_sales double")
+    got = {r.product_id: r.features for r in detect.price_features(df).collect()}
+    assert got[1] == pytest.approx([-1, 0, -1, 0]) and got[2] == pytest.approx([1, 0, 1, 0]) and got[3] is None
+
+
+def test_upper_outliers_without_prices(spark):
+    row = detect.upper_outliers(spark.createDataFrame([(None,)], "price double"), "price").collect()
+    assert len(row) == 1 and row[0].mean is None and row[0].rows_above == 0
+
+
+def test_detector_comparison_laws(spark, small_dir):
+    tables = dj.detector_tables(spark, small_dir, seeds=range(3))
+    per_seed = tables["per_seed"].collect()
+    assert len(per_seed) == 3 * len(dj.METHODS) and all(r.tp + r.fn == 40 for r in per_seed)
+    tp = {(r.seed, r.method): r.tp for r in per_seed}
+    assert all(tp[s, "hybrid"] >= tp[s, "gross_ratio"] for s in range(3))
+    summary = {r.method: r for r in evaluate.acceptance(tables["benchmark"]).collect()}
+    for method in dj.METHODS:
+        mine = [r for r in per_seed if r.method == method]
+        recall, fp = np.mean([r.recall for r in mine]), np.mean([r.fp for r in mine])
+        assert summary[method].mean_recall == pytest.approx(recall) and summary[method].mean_fp == pytest.approx(fp)
+        assert summary[method].accepted == (recall >= 0.85 - 1e-9 and fp <= 3 + 1e-9)
+    assert {(r.method, r.error_type) for r in tables["recall_by_type"].collect()} == {
+        (m, t) for m in dj.METHODS for t in ("times_10", "over_10", "digit_swap", "cost_copied")}

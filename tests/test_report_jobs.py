@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same
+from vinoscope.operators import stats
 from vinoscope.plans import contract_jobs as kj
 from vinoscope.plans import profile_jobs as pj
 from vinoscope.plans import report_jobs as rj
@@ -33,3 +37,32 @@ PAIRS = (
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
 def test_job_matches_sql(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), sql, mid_dir, rel=1e-7)
+
+
+def test_coverage_bins_of_a_method_without_values(spark):
+    df = spark.createDataFrame([("monthly", 60.0), ("annualised", None)], "method string, x double")
+    got = stats.histogram(df, F.col("x"), bins=45, value_range=(0.0, 60.0), by="method",
+                          groups=["monthly", "annualised"]).collect()
+    assert len(got) == 90 and {(r.method, r.bin): r["count"] for r in got if r["count"]} == {("monthly", 45): 1}
+
+
+def test_qq_points_and_line_of_a_normal_shape(spark):
+    df = spark.createDataFrame([(i, 10.0 + 2.0 * NormalDist().inv_cdf((i + 0.5) / 1000)) for i in range(1000)],
+                               "k int, v double")
+    points = stats.qq_points(df, F.col("v"), "k", partitions=7)
+    assert [r.position for r in points.orderBy("value").collect()] == list(range(1, 1001))
+    line = stats.qq_line(points).collect()[0]
+    assert line.slope == pytest.approx(2.0, rel=0.01) and line.intercept == pytest.approx(10.0, rel=0.01)
+
+
+def test_correlation_gap_and_normality_by_group(spark):
+    df = spark.createDataFrame([(i, float(i), float(i ** 5), float(-i), i % 2) for i in range(1, 101)],
+                               "k int, a double, b double, c double, g int")
+    cols = ["a", "b", "c"]
+    gaps = stats.correlation_gaps(stats.pearson_matrix(df, cols), stats.spearman_matrix(df, cols), cols, k=9).collect()
+    assert len(gaps) == 6 and {gaps[0].col_a, gaps[0].col_b} in ({"a", "b"}, {"b", "c"})
+    assert all(abs(r.spearman) == pytest.approx(1.0) for r in gaps)
+    got = stats.normality_test(df, {"a": F.col("a"), "b": F.col("b")}, "k", by=["g"], n=30).collect()
+    assert len(got) == 4 and all(r.sample_rows == 30 for r in got)
+    w = {(r.g, r.variable): r.w_statistic for r in got}
+    assert all(w[g, "a"] > w[g, "b"] for g in (0, 1))

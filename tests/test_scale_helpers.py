@@ -21,7 +21,7 @@ def test_running_sums_same_for_any_bucketing(spark):
     df = _values(spark)
     one = {r.k: (r.row_index, r.run_v) for r in global_running(df, [("v", False), ("k", True)], ["v"]).collect()}
     many = {r.k: (r.row_index, r.run_v) for r in
-            global_running(df.repartition(5), [("v", False), ("k", True)], ["v"], rows_per_bucket=100).collect()}
+            global_running(df.repartition(5), [("v", False), ("k", True)], ["v"], partitions=30).collect()}
     assert one == many
     assert sorted(i for i, _ in one.values()) == list(range(1, 3001))
 
@@ -29,7 +29,7 @@ def test_running_sums_same_for_any_bucketing(spark):
 def test_quantiles_distributed_equal_exact(spark):
     df = _values(spark)
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75, "p95": 0.95}
-    a = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"], rows_per_bucket=200).collect()}
+    a = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"], partitions=15).collect()}
     b = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"], method="buffer").collect()}
     for g in a:
         for name in probs:
@@ -44,7 +44,7 @@ def test_value_ranks_average_ties(spark):
 
 def test_rank_within_groups_across_buckets(spark):
     df = _values(spark)
-    got = rank_within_groups(df, ["g"], [("v", True), ("k", True)], rows_per_bucket=150).collect()
+    got = rank_within_groups(df, ["g"], [("v", True), ("k", True)], partitions=20).collect()
     for g in range(7):
         rows = sorted((r for r in got if r.g == g), key=lambda r: (r.v, r.k))
         assert [r.position for r in rows] == list(range(1, len(rows) + 1))

@@ -28,8 +28,8 @@ class CatalogParams:
     ratio_high: float = kpi.RATIO_HIGH
 
     def as_rows(self) -> list[tuple[str, float]]:
-        return [("vat", self.vat), ("sales_months", self.months),
-                ("ratio_low", self.ratio_low), ("ratio_high", self.ratio_high)]
+        return [("vat_rate", self.vat), ("sales_months", self.months),
+                ("ratio_min", self.ratio_low), ("ratio_max", self.ratio_high)]
 
 
 @dataclass

@@ -7,26 +7,24 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinoscope.operators.ranking import DEFAULT_ROWS_PER_BUCKET, SUM_TYPE, global_running
+from vinoscope.operators.ranking import global_running
 
 
 def pareto_curve(df: DataFrame, value: str = "net_revenue", key: str = "product_id",
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Rows with ``value > 0`` ranked descending (ties by key) with shares of the total.
 
     ``cumulative_share`` is the exact running sum divided once by the total, so
     the last one is 1 and the curve does not depend on partitioning.
     """
     pos = df.filter(F.col(value) > 0).select(F.col(key).alias(key), F.col(value).alias("value"))
-    ranked = global_running(pos, [("value", False), (key, True)], ["value"], rows_per_bucket)
-    totals = pos.agg(F.sum(F.col("value").cast(SUM_TYPE)).alias("__total"), F.count(F.lit(1)).alias("__n"))
-    out = ranked.join(F.broadcast(totals.withColumn("__g", F.lit(0))), F.lit(0) == F.col("__g"))
-    total = F.col("__total").cast("double")
-    return out.select(
+    ranked = global_running(pos, [("value", False), (key, True)], ["value"], partitions)
+    total = F.col("total_value").cast("double")
+    return ranked.select(
         F.col("row_index").cast("bigint").alias("rank"), key, "value",
         (F.col("value") / total).alias("share"),
         (F.col("run_value").cast("double") / total).alias("cumulative_share"),
-        (F.col("row_index") / F.col("__n")).alias("rank_share"))
+        (F.col("row_index") / F.col("row_count")).alias("rank_share"))
 
 
 def concentration(curve: DataFrame, target: float = 0.80, cutoff: float = 0.30) -> DataFrame:

@@ -18,7 +18,7 @@ from vinoscope.operators.ranking import exact_quantiles
 LOG_FLOOR = 0.01
 
 
-def _join_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_stats(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach group statistics; a NULL group value is a group of its own."""
     if by:
         renamed = stats.select(*[F.col(c).alias(f"__by_{c}") for c in by],
@@ -43,7 +43,7 @@ def zscore_flag(df: DataFrame, col: str | Column, threshold: float = 3.0, by: Se
     x = F.col(col) if isinstance(col, str) else col
     tmp = df.withColumn("__x", x)
     stats = tmp.groupBy(*by).agg(F.avg("__x").alias("__mean"), F.stddev_samp("__x").alias("__sd"))
-    j = _join_stats(tmp, stats, by)
+    j = join_stats(tmp, stats, by)
     z = F.try_divide(F.abs(F.col("__x") - F.col("__mean")), F.col("__sd"))
     flag = F.coalesce(F.when(F.col("__sd") > 0, z > threshold), F.lit(False))
     return j.withColumn(out, flag).drop("__x", "__mean", "__sd")
@@ -76,7 +76,7 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = (),
 def iqr_flag(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = (), method: str = "buffer",
              out: str = "flag", keep_fences: bool = False) -> DataFrame:
     """Strictly outside the interquartile fences; a value on a fence is not flagged."""
-    j = _join_stats(df, iqr_fences(df, col, k, by, method), by)
+    j = join_stats(df, iqr_fences(df, col, k, by, method), by)
     x = F.col(col)
     flag = F.coalesce((x < F.col("fence_low")) | (x > F.col("fence_high")), F.lit(False))
     j = j.withColumn(out, flag)
@@ -88,15 +88,15 @@ def upper_outliers(df: DataFrame, col: str, threshold: float = 3.0, k: float = 1
     vals = df.filter(F.col(col).isNotNull()).select(F.col(col).alias("x"))
     moments = vals.agg(F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"))
     q = exact_quantiles(vals, "x", {"q1": 0.25, "q3": 0.75}, method="buffer").drop("n")
-    # Moments and quartiles are single rows.
-    stats = moments.withColumn("__g", F.lit(0)).join(q.withColumn("__g", F.lit(0)), "__g")
-    j = vals.withColumn("__g", F.lit(0)).join(F.broadcast(stats), "__g")
+    # Moments and quartiles are single rows, also for a table without prices.
+    stats = moments.join(q, F.lit(True))
     fence = F.col("q3") + k * (F.col("q3") - F.col("q1"))
     z = F.try_divide(F.col("x") - F.col("mean"), F.col("std"))
-    return j.groupBy("mean", "std", "q1", "q3").agg(
+    above = vals.join(F.broadcast(stats), F.lit(True)).agg(
         F.min(F.when(z > threshold, F.col("x"))).alias("min_price_z_over_3"),
-        F.count_if(F.col("x") > fence).alias("rows_above")
-    ).select("mean", "std", "min_price_z_over_3", "q1", "q3", fence.alias("upper_fence"), "rows_above")
+        F.count_if(F.col("x") > fence).alias("rows_above"))
+    return stats.join(above, F.lit(True)).select(
+        "mean", "std", "min_price_z_over_3", "q1", "q3", fence.alias("upper_fence"), "rows_above")
 
 
 FEATURE_NAMES = ["log_price", "log_cost", "price_to_cost", "log1p_units"]
@@ -119,7 +119,7 @@ def price_features(df: DataFrame, price: str = "price", cost: str = "purchase_pr
     tmp = df.withColumns({f"__f_{k}": v for k, v in raw.items()})
     stats = tmp.groupBy(*by).agg(*[a for k in raw for a in (F.avg(f"__f_{k}").alias(f"__m_{k}"),
                                                              F.stddev_pop(f"__f_{k}").alias(f"__s_{k}"))])
-    j = _join_stats(tmp, stats, by)
+    j = join_stats(tmp, stats, by)
     z = [F.when(F.col(f"__s_{k}") > 0, (F.col(f"__f_{k}") - F.col(f"__m_{k}")) / F.col(f"__s_{k}"))
           .otherwise(F.lit(0.0)) for k in raw]
     feats = F.when(p.isNotNull(), F.array(*z))

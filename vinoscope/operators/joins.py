@@ -130,6 +130,12 @@ def unmatched_by_reason(catalog: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("products"), F.sum("stock_value").alias("stock_value")))
 
 
+def unmatched_web(web_products: DataFrame, links: DataFrame, erp: DataFrame) -> DataFrame:
+    """Web rows whose ``sku`` no link of a known ERP product names, as exact text; repeated rows stay."""
+    linked = links.join(erp.select("product_id"), "product_id", "left_semi").select(F.col("id_web").alias("sku"))
+    return web_products.join(linked, "sku", "left_anti")
+
+
 def listed(catalog: DataFrame) -> DataFrame:
     """Products with a web match, zero sales included: the base of most reports."""
     return catalog.filter(F.col("sku").isNotNull())

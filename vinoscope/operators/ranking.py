@@ -1,17 +1,15 @@
 """Global ranks, running sums and exact quantiles without a single-partition window.
 
-A window ordered over a whole table runs in one task. Instead, rows are split
-into ordered buckets whose bounds come from a bounded sample, each bucket is
-ranked and summed by its own window, and the bucket totals (one row per bucket)
-are prefix-summed and broadcast back as offsets. Bucket assignment is a
-balanced binary decision tree of comparisons, so it stays a native expression
-inside whole-stage codegen. Running sums are exact decimals, so the result does
-not depend on how the rows are bucketed or partitioned.
+A window ordered over a whole table runs in one task. Instead, Spark range-partitions
+the rows by the order, each partition is ranked and summed by its own window, and the
+partition totals (one row per partition) are prefix-summed and broadcast back as offsets.
+The number of partitions follows the session's shuffle settings, and no split point
+enters the plan. Running sums are exact decimals, so the result does not depend on how
+the rows are partitioned.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +18,6 @@ from pyspark.sql import functions as F
 from vinoscope.session import materialize
 
 SUM_TYPE = "decimal(38,12)"
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 40
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column, ascending)
 
@@ -30,91 +26,45 @@ def _order_exprs(order: OrderSpec) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _at_or_after(bound: Sequence, order: OrderSpec) -> Column:
-    """True when the row sorts at or after ``bound`` in ``order`` (non-NULL keys)."""
-    cond: Column | None = None
-    for (name, asc), value in reversed(list(zip(order, bound))):
-        col, lit = F.col(name), F.lit(value)
-        after = col > lit if asc else col < lit
-        equal = col == lit
-        cond = (after | equal) if cond is None else (after | (equal & cond))
-    return cond
-
-
-def _bucket_tree(bounds: list[tuple], order: OrderSpec, lo: int, hi: int) -> Column:
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_at_or_after(bounds[mid - 1], order), _bucket_tree(bounds, order, mid, hi)) \
-            .otherwise(_bucket_tree(bounds, order, lo, mid - 1))
-
-
-def bucket_bounds(df: DataFrame, order: OrderSpec, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                  seed: int = 7) -> list[tuple]:
-    """Ordered split points from a bounded sample; empty when one bucket suffices."""
-    n = df.count()
-    buckets = math.ceil(n / max(1, rows_per_bucket))
-    if buckets <= 1:
-        return []
-    names = [c for c, _ in order]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / n)
-    sample = df.select(*names).sample(False, fraction, seed).orderBy(*_order_exprs(order)).collect()
-    if len(sample) < 2:
-        return []
-    step = len(sample) / buckets
-    bounds: list[tuple] = []
-    for b in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, int(b * step))])
-        if not bounds or row != bounds[-1]:
-            bounds.append(row)
-    return bounds
-
-
-def with_bucket(df: DataFrame, order: OrderSpec, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``__bucket``: ordered range bucket of each row (0 when one bucket suffices)."""
-    bounds = bucket_bounds(df, order, rows_per_bucket)
-    if not bounds:
-        return df.withColumn("__bucket", F.lit(0))
-    return df.withColumn("__bucket", _bucket_tree(bounds, order, 0, len(bounds)))
-
-
 def global_running(df: DataFrame, order: OrderSpec, sum_cols: Sequence[str] = (),
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, checkpoint: bool = True) -> DataFrame:
-    """Add ``row_index`` (1-based global position in ``order``) and ``run_<c>``.
-
-    ``run_<c>`` is the inclusive running sum of ``c`` in that order, an exact
-    decimal. Order keys must be non-NULL and should end with a unique key so
-    that the order is total. The input is read three times (count and sample,
-    bucket windows, bucket totals), so it is checkpointed first unless
-    ``checkpoint=False``.
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``row_index`` (1-based global position in ``order``), ``row_count``, ``run_<c>`` and ``total_<c>``.
+
+    ``run_<c>`` is the inclusive running sum of ``c`` in that order and ``total_<c>``
+    its sum over all rows, both exact decimals. The order should end with a unique key
+    so that it is total. ``partitions`` defaults to the session's shuffle partitions.
+    The range-partitioned rows are checkpointed: their windows and their totals both
+    read them.
     """
-    if checkpoint:
-        df = materialize(df)
-    bucketed = with_bucket(df, order, rows_per_bucket)
-    w = Window.partitionBy("__bucket").orderBy(*_order_exprs(order))
+    keys = _order_exprs(order)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = materialize(ranged.withColumn("__part", F.spark_partition_id()))
+    w = Window.partitionBy("__part").orderBy(*keys)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumn("__rn", F.row_number().over(w))
+    local = ranged.withColumn("__rn", F.row_number().over(w))
     for c in sum_cols:
         local = local.withColumn(f"__run_{c}", F.sum(F.col(c).cast(SUM_TYPE)).over(running))
-    totals = bucketed.groupBy("__bucket").agg(
+    totals = ranged.groupBy("__part").agg(
         F.count(F.lit(1)).alias("__n"), *[F.sum(F.col(c).cast(SUM_TYPE)).alias(f"__tot_{c}") for c in sum_cols])
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
     offsets = totals.select(
-        "__bucket",
+        "__part",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off_n"),
-        *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0).cast(SUM_TYPE)).alias(f"__off_{c}")
-          for c in sum_cols])
-    # One row per bucket: the offsets table is bounded by the bucket count.
-    out = local.join(F.broadcast(offsets), "__bucket")
+        F.sum("__n").over(everything).alias("row_count"),
+        *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).cast(SUM_TYPE).alias(f"__off_{c}") for c in sum_cols],
+        *[F.sum(f"__tot_{c}").over(everything).cast(SUM_TYPE).alias(f"total_{c}") for c in sum_cols])
+    # One row per partition: the offsets table is bounded by the partition count.
+    out = local.join(F.broadcast(offsets), "__part")
     out = out.withColumn("row_index", F.col("__rn") + F.col("__off_n"))
     for c in sum_cols:
         out = out.withColumn(f"run_{c}", F.col(f"__run_{c}") + F.col(f"__off_{c}"))
-    return out.drop("__bucket", "__rn", "__off_n", *[f"__run_{c}" for c in sum_cols],
+    return out.drop("__part", "__rn", "__off_n", *[f"__run_{c}" for c in sum_cols],
                     *[f"__off_{c}" for c in sum_cols])
 
 
 def value_ranks(df: DataFrame, col: str, by: Sequence[str] = (),
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values of ``col`` per group with their counts and positions.
 
     Columns: ``by..., value, cnt, before`` (rows of the group sorting before the
@@ -123,29 +73,19 @@ def value_ranks(df: DataFrame, col: str, by: Sequence[str] = (),
     """
     vals = (df.filter(F.col(col).isNotNull()).groupBy(*by, F.col(col).alias("value"))
               .agg(F.count(F.lit(1)).alias("cnt")))
-    ranked = global_running(vals, [(b, True) for b in by] + [("value", True)], ["cnt"], rows_per_bucket)
+    ranked = global_running(vals, [(b, True) for b in by] + [("value", True)], ["cnt"], partitions)
     ranked = ranked.withColumn("__cum_before", F.col("run_cnt") - F.col("cnt"))
     if by:
         starts = ranked.groupBy(*by).agg(F.min("__cum_before").alias("__start"), F.sum("cnt").alias("n"))
         ranked = ranked.join(starts, list(by))
     else:
-        starts = ranked.agg(F.min("__cum_before").alias("__start"), F.sum("cnt").alias("n"))
-        ranked = ranked.join(F.broadcast(starts.withColumn("__g", F.lit(0))),
-                             F.lit(0) == F.col("__g")).drop("__g")
+        ranked = ranked.withColumns({"__start": F.lit(0), "n": F.col("total_cnt")})
     return ranked.select(*by, "value", "cnt", (F.col("__cum_before") - F.col("__start")).cast("bigint")
                          .alias("before"), F.col("n").cast("bigint").alias("n"))
 
 
-def average_ranks(df: DataFrame, col: str, out: str, by: Sequence[str] = (),
-                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out``: the 1-based rank of ``col``, tied values taking their average rank."""
-    ranks = value_ranks(df, col, by, rows_per_bucket).select(
-        *by, F.col("value").alias(col), (F.col("before") + (F.col("cnt") + 1) / 2.0).alias(out))
-    return df.join(ranks, [*by, col], "left")
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: dict[str, float], by: Sequence[str] = (),
-                    method: str = "distributed", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                    method: str = "distributed", partitions: int | None = None) -> DataFrame:
     """Quantiles by linear interpolation at position ``p * (n - 1)`` of the sorted non-NULL values.
 
     ``method="distributed"`` ranks distinct values with :func:`value_ranks` and
@@ -159,7 +99,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: dict[str, float], by: Sequen
         return df.groupBy(*by).agg(*aggs, F.count(F.col(col)).alias("n"))
     if method != "distributed":
         raise ValueError(f"unknown quantile method {method!r}")
-    ranked = value_ranks(df, col, by, rows_per_bucket)
+    ranked = value_ranks(df, col, by, partitions)
 
     def covers(idx: Column) -> Column:
         return (F.col("before") <= idx) & (idx < F.col("before") + F.col("cnt"))
@@ -191,16 +131,16 @@ def top_k(df: DataFrame, by: str, k: int, key: str, ascending: bool = False,
 
 
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: OrderSpec, position: str = "position",
-                       group_size: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                       group_size: str | None = None, partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``position`` within each group in ``order``, and optionally the group's size.
 
     Built on the global ranking with the group columns leading the order, so a
-    large group is spread over several buckets instead of one window task.
-    Order keys must be non-NULL and end with a unique key.
+    large group is spread over several partitions instead of one window task.
+    Group columns must be non-NULL; the order should end with a unique key.
     """
-    ranked = global_running(df, [(g, True) for g in groups] + list(order), (), rows_per_bucket)
+    ranked = global_running(df, [(g, True) for g in groups] + list(order), (), partitions)
     stats = ranked.groupBy(*groups).agg(F.min("row_index").alias("__start"), F.count(F.lit(1)).alias("__size"))
     out = ranked.join(stats, list(groups)).withColumn(position, F.col("row_index") - F.col("__start") + 1)
     if group_size:
         out = out.withColumn(group_size, F.col("__size"))
-    return out.drop("row_index", "__start", "__size")
+    return out.drop("row_index", "row_count", "__start", "__size")

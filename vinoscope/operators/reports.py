@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinoscope.functions import kpi
-from vinoscope.operators.ranking import DEFAULT_ROWS_PER_BUCKET, exact_quantiles, top_k
+from vinoscope.operators.ranking import exact_quantiles, top_k
 from vinoscope.operators.stats import long_form
 
 
@@ -29,14 +29,14 @@ def coverage_methods(listed: DataFrame) -> dict[str, object]:
 
 
 def coverage_comparison(listed: DataFrame, over: float = 12.0,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        partitions: int | None = None) -> DataFrame:
     """Per method: products above ``over`` months, their stock value, median and max coverage."""
     lf = long_form(listed, coverage_methods(listed), name="method", value="coverage", keep=["stock_value"])
     agg = lf.groupBy("method").agg(
         F.count_if(F.col("coverage") > over).alias("products_over"),
         F.sum(F.when(F.col("coverage") > over, F.col("stock_value"))).alias("stock_value_over"),
         F.round(F.max("coverage"), 1).alias("max_months"))
-    med = exact_quantiles(lf, "coverage", {"median_months": 0.5}, by=["method"], rows_per_bucket=rows_per_bucket)
+    med = exact_quantiles(lf, "coverage", {"median_months": 0.5}, by=["method"], partitions=partitions)
     return (agg.join(med.drop("n"), "method", "left")
                .select("method", "products_over", "stock_value_over", F.round("median_months", 1).alias("median_months"),
                        "max_months"))

@@ -2,7 +2,7 @@
 
 Moments and covariances are single aggregates with map-side partial results.
 Order statistics (medians, quartiles, QQ positions, Spearman ranks) use the
-bucketed global ranking of :mod:`vinoscope.operators.ranking`, never a window
+range-partitioned global ranking of :mod:`vinoscope.operators.ranking`, never a window
 over the whole table. The normality test draws a bounded, hash-chosen sample
 per group and only that sample reaches Python.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vinoscope.functions.hashing import seeded_rank
 from vinoscope.functions.normal import filliben_position, shapiro_wilk, with_norm_ppf
-from vinoscope.operators.ranking import DEFAULT_ROWS_PER_BUCKET, exact_quantiles, global_running, value_ranks
+from vinoscope.operators.ranking import exact_quantiles, global_running, value_ranks
 from vinoscope.session import materialize, ship_library
 
 
@@ -29,7 +29,7 @@ def long_form(df: DataFrame, columns: dict[str, Column], name: str = "variable",
 
 
 def shape_stats(df: DataFrame, columns: dict[str, Column], by: Sequence[str] = (),
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Rows, mean, median, population skewness and excess kurtosis per variable.
 
     Skewness and kurtosis are NULL when the second central moment is 0.
@@ -40,7 +40,7 @@ def shape_stats(df: DataFrame, columns: dict[str, Column], by: Sequence[str] = (
         F.count(F.lit(1)).alias("rows"), F.avg("x").alias("mean"),
         F.when(F.var_pop("x") > 0, F.skewness("x")).alias("skewness"),
         F.when(F.var_pop("x") > 0, F.kurtosis("x")).alias("excess_kurtosis"))
-    med = exact_quantiles(lf, "x", {"median": 0.5}, by=keys, rows_per_bucket=rows_per_bucket).drop("n")
+    med = exact_quantiles(lf, "x", {"median": 0.5}, by=keys, partitions=partitions).drop("n")
     return moments.join(med, keys, "left").select(*keys, "rows", "mean", "median", "skewness", "excess_kurtosis")
 
 
@@ -69,16 +69,14 @@ def normality_test(df: DataFrame, columns: dict[str, Column], key: str, by: Sequ
     return sample.groupBy(*keys).applyInPandas(test, schema)
 
 
-def qq_points(df: DataFrame, value: Column, key: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def qq_points(df: DataFrame, value: Column, key: str, partitions: int | None = None) -> DataFrame:
     """Sorted values against standard normal quantiles at Filliben positions."""
     vals = df.select(F.col(key), value.alias("value")).filter(F.col("value").isNotNull())
-    ranked = global_running(vals, [("value", True), (key, True)], (), rows_per_bucket)
-    n = vals.agg(F.count(F.lit(1)).alias("__n"))
-    out = ranked.join(F.broadcast(n.withColumn("__g", F.lit(0))), F.lit(0) == F.col("__g"))
-    pos = filliben_position(F.col("row_index").cast("double"), F.col("__n").cast("double"))
-    out = with_norm_ppf(out.withColumn("__pos", pos), "__pos", "__z")
+    ranked = global_running(vals, [("value", True), (key, True)], (), partitions)
+    pos = filliben_position(F.col("row_index").cast("double"), F.col("row_count").cast("double"))
+    out = with_norm_ppf(ranked.withColumn("__pos", pos), "__pos", "__z")
     return out.select(F.col("row_index").cast("bigint").alias("position"), "value",
-                      F.when(F.col("__n") == 1, F.lit(0.0)).otherwise(F.col("__z")).alias("theoretical"))
+                      F.when(F.col("row_count") == 1, F.lit(0.0)).otherwise(F.col("__z")).alias("theoretical"))
 
 
 def qq_line(points: DataFrame) -> DataFrame:
@@ -93,9 +91,12 @@ def qq_line(points: DataFrame) -> DataFrame:
 
 
 def histogram(df: DataFrame, value: Column, bins: int = 45, value_range: tuple[float, float] | None = None,
-              clip: float | None = None, by: Sequence[str] = ()) -> DataFrame:
+              clip: float | None = None, by: str | None = None, groups: Sequence[str] = ()) -> DataFrame:
     """Equal-width counts with the last bin closed; all bins returned, empty ones as 0.
 
+    With a fixed ``value_range`` and ``by``, each of ``groups`` has its bins, also one
+    without values.
+
     Without ``value_range`` the range is the data's minimum and maximum (widened
     by 0.5 each side when they are equal). ``clip`` caps values before counting.
     Values outside a fixed range are not counted.
@@ -103,25 +104,27 @@ def histogram(df: DataFrame, value: Column, bins: int = 45, value_range: tuple[f
     x = value
     if clip is not None:
         x = F.when(x > clip, F.lit(float(clip))).otherwise(x)
-    vals = df.select(*by, x.cast("double").alias("x")).filter(F.col("x").isNotNull())
+    keys = [by] if by else []
+    vals = df.select(*keys, x.cast("double").alias("x")).filter(F.col("x").isNotNull())
     if value_range is not None:
-        vals = vals.filter((F.col("x") >= value_range[0]) & (F.col("x") <= value_range[1]))
-        bounds = vals.groupBy(*by).agg(F.lit(float(value_range[0])).alias("__lo"),
-                                       F.lit(float(value_range[1])).alias("__hi"))
+        lo, hi = map(float, value_range)
+        vals = vals.filter(F.col("x").between(lo, hi))
+        bounds = df.sparkSession.range(1).select(F.lit(lo).alias("__lo"), F.lit(hi).alias("__hi"))
+        if by:
+            bounds = bounds.withColumn(by, F.explode(F.array(*[F.lit(g) for g in groups])))
     else:
-        stats = vals.groupBy(*by).agg(F.min("x").alias("__min"), F.max("x").alias("__max"))
+        stats = vals.groupBy(*keys).agg(F.min("x").alias("__min"), F.max("x").alias("__max"))
         same = F.col("__min") == F.col("__max")
-        bounds = stats.select(*by, F.when(same, F.col("__min") - 0.5).otherwise(F.col("__min")).alias("__lo"),
+        bounds = stats.select(*keys, F.when(same, F.col("__min") - 0.5).otherwise(F.col("__min")).alias("__lo"),
                               F.when(same, F.col("__max") + 0.5).otherwise(F.col("__max")).alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))
-    bounds = bounds.withColumn("__w", width)
-    joined = vals.join(F.broadcast(bounds), list(by)) if by else vals.join(
+    bounds = bounds.withColumn("__w", (F.col("__hi") - F.col("__lo")) / F.lit(float(bins)))
+    joined = vals.join(bounds, keys) if by else vals.join(
         F.broadcast(bounds.withColumn("__g", F.lit(0))), F.lit(0) == F.col("__g"))
     b = F.least(F.floor((F.col("x") - F.col("__lo")) / F.col("__w")) + 1, F.lit(bins)).cast("int")
-    counts = joined.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    grid = bounds.select(*by, "__lo", "__w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = grid.join(counts, [*by, "bin"], "left")
-    return out.select(*by, "bin", (F.col("__lo") + (F.col("bin") - 1) * F.col("__w")).alias("lower"),
+    counts = joined.groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = bounds.select(*keys, "__lo", "__w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    out = grid.join(counts, [*keys, "bin"], "left")
+    return out.select(*keys, "bin", (F.col("__lo") + (F.col("bin") - 1) * F.col("__w")).alias("lower"),
                       (F.col("__lo") + F.col("bin") * F.col("__w")).alias("upper"),
                       F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
@@ -201,7 +204,7 @@ def _pearson_complete(data: DataFrame, cols: Sequence[str], out: str, count_name
     return wide.select(F.inline(items))
 
 
-def spearman_matrix(df: DataFrame, cols: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def spearman_matrix(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Pearson correlation of average ranks, on rows complete in all columns.
 
     All columns are ranked in one pass: the complete rows get a stable row id
@@ -211,7 +214,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], rows_per_bucket: int = D
     data = materialize(df.select(*[F.col(c).cast("double") for c in cols]).dropna()
                        .withColumn("__rid", F.monotonically_increasing_id()))
     lf = long_form(data, {c: F.col(c) for c in cols}, name="col", value="value", keep=["__rid"])
-    ranks = value_ranks(lf, "value", by=["col"], rows_per_bucket=rows_per_bucket).select(
+    ranks = value_ranks(lf, "value", by=["col"], partitions=partitions).select(
         "col", "value", (F.col("before") + (F.col("cnt") + 1) / 2.0).alias("rank"))
     wide = lf.join(ranks, ["col", "value"]).groupBy("__rid").pivot("col", list(cols)).agg(F.first("rank"))
     return pearson_matrix(wide, cols, "complete", out="spearman").drop("complete_rows")

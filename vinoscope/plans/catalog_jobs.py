@@ -49,6 +49,13 @@ def build_catalog_job(spark: SparkSession, source_dir: str, out_dir: str | None
     return spark.read.parquet(paths["catalog"])
 
 
+def catalog_parameters_job(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The settings that a catalog run recorded beside its catalog."""
+    ex = read_extracts(spark, source_dir)
+    paths = write_catalog_outputs(cat.build_catalog(ex.erp, ex.web, ex.links), out_dir or run_dir(spark, "catalog"))
+    return spark.read.parquet(paths["parameters"])
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -103,6 +110,13 @@ def attach_web_checked_job(spark: SparkSession, source_dir: str) -> DataFrame:
         "product_id", "id_web", "sku", "total_sales", "product_type")
 
 
+def unmatched_web_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web products that no ERP product links to: what the web shop sells outside the catalog."""
+    ex = read_extracts(spark, source_dir)
+    products = ex.web.filter((F.col("post_type") == "product") & F.col("sku").isNotNull())
+    return joins.unmatched_web(products, ex.links, ex.erp).select("sku", "product_type", "total_sales")
+
+
 def unchecked_join_fanout_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Earlier unchecked joins to the raw export; repeated web keys multiply rows.
 
@@ -364,3 +378,9 @@ FROM k
 STOCK_TOTALS_SQL = with_catalog("""
 SELECT sum(stock_value) AS total_stock_value, sum(stock_quantity) AS total_units FROM catalog
 """)
+
+UNMATCHED_WEB_PRODUCTS_SQL = """
+SELECT sku, product_type, total_sales FROM web_export w
+WHERE post_type = 'product' AND sku IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM product_links l JOIN erp_products e ON e.product_id = l.product_id WHERE l.id_web = w.sku)
+"""

@@ -143,6 +143,11 @@ def detector_benchmark_job(spark: SparkSession, source_dir: str, out_dir: str |
     return spark.read.parquet(os.path.join(out_dir, "benchmark"))
 
 
+def detector_acceptance_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which detectors find enough errors with few enough false alerts to be used."""
+    return evaluate.acceptance(detector_tables(spark, source_dir)["benchmark"])
+
+
 def detector_recall_by_error_type_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return detector_tables(spark, source_dir)["recall_by_type"]
 

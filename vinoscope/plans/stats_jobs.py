@@ -24,9 +24,10 @@ def price_shape_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_normality_test_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normality of net price and its logarithm within each product family."""
     lst = _listed(spark, source_dir).filter(F.col("net_price") > 0)
     return stats.normality_test(lst, {"net_price": F.col("net_price"), "log_net_price": F.log(F.col("net_price"))},
-                                key="product_id", n=500, seed=42)
+                                key="product_id", by=["product_type"], n=500, seed=42)
 
 
 def price_qq_points_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,8 +50,10 @@ def log_price_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def coverage_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     lst = _listed(spark, source_dir)
-    lf = stats.long_form(lst, reports.coverage_methods(lst), name="method", value="coverage")
-    return stats.histogram(lf, F.col("coverage"), bins=45, value_range=(0.0, 60.0), clip=60.0, by=["method"])
+    methods = reports.coverage_methods(lst)
+    lf = stats.long_form(lst, methods, name="method", value="coverage")
+    return stats.histogram(lf, F.col("coverage"), bins=45, value_range=(0.0, 60.0), clip=60.0,
+                           by="method", groups=list(methods))
 
 
 def price_box_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
