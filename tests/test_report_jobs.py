@@ -66,3 +66,9 @@ def test_correlation_gap_and_normality_by_group(spark):
     assert len(got) == 4 and all(r.sample_rows == 30 for r in got)
     w = {(r.g, r.variable): r.w_statistic for r in got}
     assert all(w[g, "a"] > w[g, "b"] for g in (0, 1))
+
+
+def test_normality_job_tests_each_family(spark, small_dir):
+    got = sj.price_normality_test_job(spark, small_dir).collect()
+    assert len({r.product_type for r in got}) > 1 and {r.variable for r in got} == {"net_price", "log_net_price"}
+    assert all(1 <= r.sample_rows <= 500 for r in got)
