@@ -14,13 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
+DATE = r"(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[/.][01]\d[/.](?:19|20)\d\d)(?!\d)"
+#: Values that may follow a phone or card number after a space, and are no part of it.
+NEXT = rf"{DATE}|{ADDRESS}|[A-Za-z0-9._%+-]{{1,64}}@"
 #: Kinds and their patterns, tried in this order at each place.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    "address": rf"(?<![\d.]){ADDRESS}",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d/.])[0-3]\d([/.])[01]\d\1(?:19|20)\d\d(?!\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": rf"(?<![\d-])\d(?:(?![ -](?:{NEXT}))[ -]?\d){{12,}}+",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Every match holds one of these, and most texts hold none.
@@ -76,6 +80,33 @@ def luhn_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _is_card(text: Column) -> Column:
+    """Whether the digits of a text have a card number's length and check digit."""
+    digits = _digits(text)
+    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
+    return F.when(F.length(digits).between(13, 19), luhn_digit(payload) == F.substring(digits, F.length(digits), F.lit(1))).otherwise(False)
+
+
+def _cards_within(run: Column) -> Column:
+    """Cut a run of digit groups into card numbers and what stands around them, such as an expiry date or a security code."""
+    parts = F.regexp_extract_all(run, F.lit(r"\d+|[ -]"), F.lit(0))
+    joined = lambda i, n: F.array_join(F.slice(parts, i, n), "")
+    piece = "struct<kind:string,original:string>"
+
+    def step(state: Column, i: Column) -> Column:
+        # Nineteen groups and the signs between them, at most; the longest valid number wins.
+        lengths = F.sequence(F.least(F.lit(37), F.size(parts) - i + 1), F.lit(1), F.lit(-1))
+        valid = F.filter(lengths, lambda n: F.regexp_like(joined(i, n), F.lit(r"^\d{4}.*\d$")) & _is_card(joined(i, n)))
+        cut = F.transform(F.array(F.coalesce(F.get(valid, F.lit(0)), F.lit(0))), lambda n: F.struct(
+            (i + F.greatest(n, F.lit(1))).alias("next"),
+            F.concat(state["pieces"], F.array(F.struct(F.when(n > 0, "card").alias("kind"), joined(i, F.greatest(n, F.lit(1))).alias("original"))
+                                              .cast(piece))).alias("pieces")))
+        return F.when(i < state["next"], state).otherwise(cut[0])
+
+    start = F.struct(F.lit(1).alias("next"), F.array().cast(f"array<{piece}>").alias("pieces"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step, lambda state: state["pieces"])
+
+
 def _date(text: Column) -> Column:
     """The date written, or NULL if there is no such day."""
     day_first = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
@@ -84,17 +115,15 @@ def _date(text: Column) -> Column:
 
 def classify(text: Column) -> Column:
     """The kind of a match of ``ANY``, or NULL if it is no valid value."""
-    digits = _digits(text)
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    valid_card = luhn_digit(payload) == F.substring(digits, F.length(digits), F.lit(1))
     return (F.when(F.contains(text, F.lit("@")), "email").when(F.startswith(text, F.lit("+")), "phone")
             .when(F.regexp_like(text, F.lit(r"^\d{1,3}(\.\d{1,3}){3}$")), "address")
-            .when(F.length(digits) == 8, F.when(_date(text).isNotNull(), "date")).when(valid_card, "card"))
+            .when(F.length(_digits(text)) == 8, F.when(_date(text).isNotNull(), "date"))
+            .when(_is_card(text), "card"))
 
 
-def pseudonym(text: Column, key: str) -> Column:
-    """The pseudonym of one match; invalid values stay as they are."""
-    digits, kind = _digits(text), classify(text)
+def pseudonym(text: Column, kind: Column, key: str) -> Column:
+    """The pseudonym of a value of a kind; without a kind, the text itself."""
+    digits = _digits(text)
     payload = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     country = F.regexp_extract(text, r"^\+\d{1,3}", 0)
     local = F.substring(text, F.length(country) + 1, F.length(text))
@@ -126,9 +155,13 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     matches = F.when(F.regexp_like(text, F.lit(SIGN)), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(
         F.array().cast("array<string>"))
     matched = docs.select(F.col(id_col).alias("id"), text.alias("text"), matches.alias("matches"))
-    replaced = matched.withColumn("found", F.transform("matches", lambda m: F.struct(
-        classify(m).alias("kind"), m.alias("original"), pseudonym(m, key).alias("pseudonym"))))
-    pieces = F.flatten(F.transform(F.arrays_zip(F.split("text", ANY, -1).alias("gap"), F.col("found")),
-                                   lambda p: F.array(p["gap"], F.coalesce(p["found"]["pseudonym"], F.lit("")))))
+    one = lambda m: F.array(F.struct(classify(m).alias("kind"), m.alias("original")))
+    cut = F.transform("matches", lambda m: F.transform(one(m), lambda p: F.when(
+        p["kind"].isNull() & F.regexp_like(m, F.lit(r"^\d[\d -]{12,}$")), _cards_within(m)).otherwise(F.array(p)))[0])
+    replaced = matched.withColumn("cut", cut).withColumn("replaced", F.transform("cut", lambda ps: F.transform(ps, lambda p: F.struct(
+        p["kind"].alias("kind"), p["original"].alias("original"), pseudonym(p["original"], p["kind"], key).alias("pseudonym")))))
+    replaced = replaced.withColumn("found", F.flatten("replaced"))
+    pieces = F.flatten(F.transform(F.arrays_zip(F.split("text", ANY, -1).alias("gap"), F.col("replaced")), lambda p: F.concat(
+        F.array(p["gap"]), F.coalesce(F.transform(p["replaced"], lambda r: r["pseudonym"]), F.array().cast("array<string>")))))
     whole = F.when(F.size("matches") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
     return replaced.select(F.col("id").alias(id_col), whole.alias("text"), F.filter("found", lambda f: f["kind"].isNotNull()).alias("found"))
