@@ -23,7 +23,7 @@ STRONG = {
 }
 #: Weak kinds; ``short`` is an ``assign`` whose value is below its least length.
 WEAK = {
-    "key": r"(?<![A-Za-z0-9+/=])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])()",
+    "key": r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])()",
     "login": rf"(?i:username|user|login|client_?id){NAMED}([A-Za-z0-9@._-]+)",
     "endpoint": r"""https?://[^\s"'<>]+()""",
 }
