@@ -5,8 +5,8 @@ the stage before it kept, and returns a DataFrame; all but the last return the c
 ``docs``. :func:`run` writes each stage's result to the shared folder and reads it
 again, so a lost executor repeats no more than one stage.
 
-Rows are followed by ``doc_id``: rows that repeat one share its fate, and a NULL counts as an
-identifier like any other. Any other column may be NULL.
+Every row is decided for itself, also where rows repeat a ``doc_id`` or have none: of rows that are equal in
+all columns one stays. Any column may be NULL.
 """
 
 from __future__ import annotations
@@ -18,9 +18,16 @@ from vinoscope.llm import bpe, exact_dedup, jobs, mixing, simhash, toxicity
 from vinoscope.session import run_dir
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among the ``id`` of ``ids``."""
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``__row``, written once so that every later read finds the same numbers."""
+    path = run_dir(spark, "rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _rows_of(docs: DataFrame, rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ``rows`` whose number is in the ``__key`` of ``kept``, with the columns of ``docs``."""
+    return rows.join(kept.select(F.col("__key.row").alias("__row")), "__row", "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -32,22 +39,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    kept = exact_dedup.group_equal_texts(docs, keep="largest").filter("kept")
-    return _with_ids(docs, kept.select(F.col("doc_id").alias("id")))
+    rows = _numbered(spark, docs)
+    key = F.struct("doc_id", F.col("__row").alias("row"))  # the largest: a NULL comes before all others
+    kept = exact_dedup.group_equal_texts(rows.select(key.alias("__key"), "text"), id_col="__key", keep="largest").filter("kept")
+    return _rows_of(docs, rows, kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    groups = simhash.group_near_texts(docs, shingle=3, max_bits=2)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _with_ids(docs, first.select(F.col("doc_id").alias("id")))
+    rows = _numbered(spark, docs)
+    key = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.col("__row").alias("row"))
+    groups = simhash.group_near_texts(rows.select(key.alias("__key"), "text"), id_col="__key", shingle=3, max_bits=2)
+    return _rows_of(docs, rows, groups.filter(F.col("__key").eqNullSafe(F.col("component_id"))))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take each source's documents as often as its share of the mix asks; documents taken twice have two rows."""
-    mixed = mixing.mix_sources(docs, jobs.MIX_WEIGHTS, jobs.MIX_SHARE, max_repeat=2.0).filter("copies > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+    # Not a row number: a rerun must take the same documents, however their rows are stored.
+    key = F.struct("doc_id", "source", F.sha2("text", 256).alias("digest"))
+    keyed = docs.select(key.alias("__key"), "text", "source")
+    mixed = mixing.mix_sources(keyed, jobs.MIX_WEIGHTS, jobs.MIX_SHARE, max_repeat=2.0, id_col="__key").filter("copies > 0")
+    copies = mixed.groupBy(F.col("__key").alias("__id")).agg(F.max("copies").alias("__copies"))
+    taken = docs.join(copies, key.eqNullSafe(F.col("__id")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*[docs[c] for c in docs.columns])
 
 
