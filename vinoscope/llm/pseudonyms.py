@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)"
 DATE = r"(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d[/.][01]\d[/.](?:19|20)\d\d)(?!\d)"
+#: Phone numbers without a country: three, three and four digits, or a 0 before nine or ten more, in groups or not.
+NATIONAL = (r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)"
+            r"|(?:\(0[1-9]\d{0,3}\)|0[1-9])(?:[ ./-]?\d){7,9}(?![ .-]?\d)")
 #: Values that may follow a phone or card number after a space, and are no part of it.
 NEXT = rf"{DATE}|{ADDRESS}|[A-Za-z0-9._%+-]{{1,64}}@"
 #: Kinds and their patterns, tried in this order at each place.
@@ -23,8 +26,9 @@ KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": rf"(?<![\d.]){ADDRESS}",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d/.])[0-3]\d([/.])[01]\d\1(?:19|20)\d\d(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
-    "card": rf"(?<![\d-])\d(?:(?![ -](?:{NEXT}))[ -]?\d){{12,}}+",
+    "phone": (rf"\+[1-9](?:[ .()-]{{0,2}}\d){{6}}(?:(?![ -](?:{NEXT}|{NATIONAL}|\d{{4}}(?:[ -]\d{{4}}){{3}}(?![ -]\d{{4}}(?![\d-]))))[ .()-]{{0,2}}\d){{1,8}}(?!\d)"
+              rf"|(?<![\w.,/+-])(?:{NATIONAL})"),
+    "card": rf"(?<![\d-])\d(?:(?![ -](?:{NEXT}|{NATIONAL}))[ -]?\d){{12,}}+",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 #: Every match holds one of these, and most texts hold none.
@@ -118,14 +122,14 @@ def classify(text: Column) -> Column:
     return (F.when(F.contains(text, F.lit("@")), "email").when(F.startswith(text, F.lit("+")), "phone")
             .when(F.regexp_like(text, F.lit(r"^\d{1,3}(\.\d{1,3}){3}$")), "address")
             .when(F.length(_digits(text)) == 8, F.when(_date(text).isNotNull(), "date"))
-            .when(_is_card(text), "card"))
+            .when(F.regexp_like(text, F.lit(f"^(?:{NATIONAL})$")), "phone").when(_is_card(text), "card"))
 
 
 def pseudonym(text: Column, kind: Column, key: str) -> Column:
     """The pseudonym of a value of a kind; without a kind, the text itself."""
     digits = _digits(text)
     payload = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    country = F.regexp_extract(text, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(text, r"^(?:\+\d{1,3}|\(?\d)", 0)  # or the first digit, which makes a national number one
     local = F.substring(text, F.length(country) + 1, F.length(text))
     octets = F.split(text, r"\.")
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o.cast("long"))
