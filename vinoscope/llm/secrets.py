@@ -3,8 +3,8 @@
 Strong patterns are reported wherever they stand. Weak ones, such as a 40-letter key without
 a name, a login, a short password or an endpoint, are everywhere in ordinary text; they
 are reported only where complementary parts stand close together. Parts of one document
-are joined by their position: each part looks into the cells that its scope
-reaches, so the join never pairs more than neighbours.
+are joined by their position: each part is filed under all cells that it touches and
+looks into those that its scope reaches, so the join never pairs more than neighbours.
 """
 
 from __future__ import annotations
@@ -47,11 +47,11 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
 
 def _near(parts: DataFrame, kind: str, partner: str) -> DataFrame:
     """Parts of one kind with a part of the other kind in their scope."""
-    cell = F.floor(F.col("start") / SCOPE)
+    cells = lambda first, last: F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
     a = parts.filter(F.col("kind") == kind).withColumn(
-        "cell", F.explode(F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE) - 1, F.floor((F.col("end") + SCOPE) / SCOPE))))
+        "cell", cells(F.col("start") - SCOPE, F.col("end") + SCOPE))
     b = parts.filter(F.col("kind") == partner).select(
-        F.col("row").alias("its_row"), cell.alias("its_cell"), F.col("start").alias("its_start"), F.col("end").alias("its_end"))
+        F.col("row").alias("its_row"), cells(F.col("start"), F.col("end")).alias("its_cell"), F.col("start").alias("its_start"), F.col("end").alias("its_end"))
     close = (F.col("its_start") <= F.col("end") + SCOPE) & (F.col("its_end") >= F.col("start") - SCOPE)
     return (a.join(b, (F.col("row") == F.col("its_row")) & (F.col("cell") == F.col("its_cell")) & close, "left_semi")
             .drop("cell").distinct())
