@@ -1,8 +1,8 @@
 """Toxicity by compression distance: which dictionary shortens a text more?
 
-Two zstandard dictionaries are trained on labelled texts, one on toxic and one on
-ordinary text. Both end in the same common words; before them stand the words that
-one class uses many times as often as the other. Every window of a text is compressed
+Two zstandard dictionaries are built from labelled texts, one from toxic and one from
+ordinary text. Both end in the same common words; before them stand the words and stems
+that one class uses many times as often as the other. Every window of a text is compressed
 with both. The bytes that the toxic dictionary saves over the ordinary one are the
 window's evidence. A text's evidence is their sum over the root of the number of
 windows, so that chance savings do not add up in long texts, and a logistic curve,
@@ -10,31 +10,45 @@ fitted on labelled texts that the dictionaries have not seen, turns it into a sc
 
 Words are spelled as eight bytes of a hash before compression. A word that a
 dictionary knows so saves the same bytes whatever its length, and unknown words
-cost both sides the same.
+cost both sides the same. A word that is not known itself is spelled as its known stem, so
+new forms of a word count too. Scripts that put no spaces between words are cut into
+overlapping pieces of a few characters, which stand for words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vinoscope.session import materialize, ship_library
 
 #: Labelled texts used at most, of each class, chosen by a hash of their identifier. One in four calibrates.
 TOXIC_SAMPLE, ORDINARY_SAMPLE, CALIBRATES = 1_500, 6_000, 4
-#: Words of one class, and common words, in a dictionary.
+#: Words and stems of one class, and common words, in a dictionary.
 CLASS_WORDS, COMMON_WORDS = 2_048, 1_024
-#: How many times as often one class must use a word, and the least G statistic of the difference.
+#: How many times as often one class must use a stem, and the least G statistic of the difference: for the shortest stems.
 TIMES, LEAST_G = 8.0, 40.0
-#: Letters of a stem, by which words are counted; words of a window; bytes of a spelled word.
-STEM, WINDOW, SPELLED = 4, 64, 8
+#: The same for longer stems and whole words. They have fewer counts, but there are many more of them to be typical by chance.
+LONGER_TIMES, LONGER_LEAST_G = 32.0, 20.0
+#: Least G statistic for each text of the smaller class: copies of a text are no new proof, and a larger sample has more of them.
+G_PER_TEXT = 0.1
+#: Letters of the shortest and the longest stem; words of a window; bytes of a spelled word.
+STEM, LONGEST_STEM, WINDOW, SPELLED = 4, 12, 64, 8
+#: Ends a whole word, to tell it from a stem.
+END = " "
+#: Texts of one class that must hold a word before its own counts overrule its stem.
+OWN_COUNTS = 5
+#: Runs of Chinese and Japanese, and of Thai, Lao, Burmese and Khmer, and the characters of a piece of each.
+UNSPACED = re.compile("([\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+)|([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]+)")
+PIECES = {1: 2, 2: 4}
 #: Ends every window: zstandard stores a block as it is if little is saved, and this saves enough to prevent that.
 RUN = bytes(64)
 #: Removed from both ends of a word.
@@ -42,22 +56,49 @@ PUNCTUATION = ".,;:!?\"'()|*-"
 REMEMBERED = 300_000
 
 
-class _Spelling(dict):
-    """Words (bytes) as fixed-length codes, remembered up to a bound."""
+def _words(token: str) -> list[str]:
+    """The words of a token, a run of characters without a space."""
+    words, at = [], 0
+    for run in UNSPACED.finditer(token) if not token.isascii() else ():
+        size = PIECES[run.lastindex]
+        words += [token[at:run.start()], *(run[0][i:i + size] for i in range(max(1, len(run[0]) - size + 1)))]
+        at = run.end()
+    return [w for w in (w.strip(PUNCTUATION) for w in [*words, token[at:]]) if w]
+
+
+def _stems(word: str) -> list[str]:
+    """The stems of a word, the shortest first."""
+    return [word[:n] for n in range(STEM, min(len(word), LONGEST_STEM) + 1)]
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[word] = code = xxhash.xxh64_digest(word.strip(PUNCTUATION.encode()))
+
+class _Spelling(dict):
+    """Tokens as fixed-length codes of their words, remembered up to a bound."""
+
+    def __init__(self, known: frozenset[str]):
+        super().__init__()
+        self.known = known
+
+    def __missing__(self, token: str) -> bytes:
+        code = b"".join(xxhash.xxh64_digest(self.entry(w)) for w in _words(token))
+        if len(code) <= 4 * SPELLED:
+            if len(self) > REMEMBERED:
+                self.clear()
+            self[token] = code
         return code
 
+    def entry(self, word: str) -> str:
+        """The dictionary entry for a word: itself if it is known, or else its shortest known stem, if any."""
+        whole = word + END
+        return whole if whole in self.known else next((s for s in _stems(word) if s in self.known), whole)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of the same length and the logistic curve over the bytes saved."""
+    """Two dictionaries of the same length, the words and stems in them, and the logistic curve over the bytes saved."""
 
     toxic: bytes
     ordinary: bytes
+    known: frozenset[str]
     slope: float = 0.0
     middle: float = 0.0
 
@@ -70,9 +111,9 @@ class ToxicityModel:
             compression_params=settings,
             dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT)).compress
             for d in (self.toxic, self.ordinary))
-        spelling, step = _Spelling(), WINDOW * SPELLED
+        spelling, step = _Spelling(self.known), WINDOW * SPELLED
         for text in texts:
-            spelled = b"".join(map(spelling.__getitem__, (text or "").encode().lower().split()))
+            spelled = b"".join(map(spelling.__getitem__, (text or "").lower().split()))
             windows = (spelled[i:i + step] + RUN for i in range(0, len(spelled), step))
             saved = sum(max(0, len(ordinary(w)) - len(toxic(w))) for w in windows)
             yield saved / max(1, len(spelled) / step) ** 0.5
@@ -100,38 +141,59 @@ def _g_statistic(a: Column, all_a: Column, b: Column, all_b: Column) -> Column:
     return 2 * sum((F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
 
 
+def _entries(text: Column) -> Column:
+    """The distinct words of a text and their stems."""
+    ship_library()
+
+    @F.arrow_udf("array<string>")
+    def entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            words = ({w for token in set(t.as_py().lower().split()) for w in _words(token)} for t in texts)
+            yield pa.array([list({e for w in found for e in (w + END, *_stems(w))}) for found in words], pa.list_(pa.string()))
+
+    return entries(text)
+
+
 def _class_words(sample: DataFrame, n_toxic: int, n_ordinary: int) -> tuple[list[str], list[str], list[str]]:
-    """Words typical of toxic texts, of ordinary texts, and common words, each from rare to frequent."""
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), lambda w: F.btrim(w, F.lit(PUNCTUATION))))
-    listed = sample.select("toxic", words.alias("words"))
-    stemmed = F.array_distinct(F.transform("words", lambda w: F.substring(w, 1, STEM)))
-    toxic, ordinary = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    counts = materialize(listed.select("toxic", F.explode("words").alias("word")).filter("word != ''")
-                         .groupBy("word").agg(toxic.alias("toxic"), ordinary.alias("ordinary")))
-    stems = (listed.select("toxic", F.explode(stemmed).alias("stem")).groupBy("stem")
-             .agg(toxic.alias("stem_toxic"), ordinary.alias("stem_ordinary")))
+    """Words and stems typical of toxic texts, of ordinary texts, and common words, each from rare to frequent."""
+    counts = materialize(sample.select("toxic", F.explode(_entries(F.col("text"))).alias("entry")).groupBy("entry")
+                         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
 
     def typical(of: str, against: str, n: int, m: int) -> list[str]:
-        # Endings vary, so a stem has enough counts to be judged where its words have not.
-        a, b, n, m = F.col(f"stem_{of}"), F.col(f"stem_{against}"), F.lit(float(n)), F.lit(float(m))
-        marked = stems.filter((a / n > TIMES * (b + 0.5) / m) & (_g_statistic(a, n, b, m) > LEAST_G))
-        best = (counts.filter(F.col(of) > 0).join(marked, F.substring("word", 1, STEM) == F.col("stem"), "left_semi")
-                .orderBy(F.desc(of), "word").limit(CLASS_WORDS))
-        return [r["word"] for r in best.select("word").collect()][::-1]
+        least_g = G_PER_TEXT * min(n, m)
+        a, b, n, m = F.col(of), F.col(against), F.lit(float(n)), F.lit(float(m))
+        short = F.length("entry") <= STEM
+        marked = counts.filter((a / n > F.when(short, TIMES).otherwise(LONGER_TIMES) * (b + 0.5) / m)
+                               & (_g_statistic(a, n, b, m) > F.greatest(F.when(short, LEAST_G).otherwise(LONGER_LEAST_G), F.lit(least_g))))
+        # A stem is in at least as many texts as its words, so it comes before them and stands for them.
+        best: dict[str, None] = {}
+        for row in marked.orderBy(F.desc(of), F.length("entry"), "entry").limit(CLASS_WORDS * LONGEST_STEM).collect():
+            if not any(s in best for s in _stems(row["entry"].removesuffix(END))):
+                best[row["entry"]] = None
+        return list(best)[:CLASS_WORDS][::-1]
 
     of_toxic, of_ordinary = typical("toxic", "ordinary", n_toxic, n_ordinary), typical("ordinary", "toxic", n_ordinary, n_toxic)
-    # What both dictionaries hold cannot tell them apart, so no stem of a typical word is common.
-    typical_stems = {w[:STEM] for w in of_toxic + of_ordinary}
-    frequent = counts.orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "word").limit(COMMON_WORDS + 2 * CLASS_WORDS)
-    common = [r["word"] for r in frequent.collect() if r["word"][:STEM] not in typical_stems][:COMMON_WORDS]
+    marks = {e: ("toxic", "ordinary", n_toxic / n_ordinary) for e in of_toxic} | {
+        e: ("ordinary", "toxic", n_ordinary / n_toxic) for e in of_ordinary}
+
+    def is_common(row: Row) -> bool:
+        """Whether a word is typical of neither class: what both dictionaries hold cannot tell them apart."""
+        mark = next((marks[e] for e in (row["entry"], *_stems(row["entry"].removesuffix(END))) if e in marks), None)
+        if mark is None:
+            return True
+        of, against, odds = mark
+        return row["entry"] not in marks and row[against] >= OWN_COUNTS and row[of] <= TIMES * odds * row[against]
+
+    frequent = (counts.filter(F.endswith("entry", F.lit(END))).orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "entry")
+                .limit(COMMON_WORDS + 2 * CLASS_WORDS))
+    common = [r["entry"] for r in frequent.collect() if is_common(r)][:COMMON_WORDS]
     return of_toxic, of_ordinary, common[::-1]
 
 
-def _dictionary(words: list[str], common: list[str]) -> bytes:
-    """Spelled words, filled up in front so that all dictionaries have the same length."""
-    spelling = _Spelling()
-    filler = [b"\0%d" % i for i in range(CLASS_WORDS + COMMON_WORDS - len(words) - len(common))]
-    return b"".join(map(spelling.__getitem__, filler + [w.encode() for w in words + common]))
+def _dictionary(entries: list[str], common: list[str]) -> bytes:
+    """Spelled entries, filled up in front so that all dictionaries have the same length."""
+    filler = [f"\0{i}" for i in range(CLASS_WORDS + COMMON_WORDS - len(entries) - len(common))]
+    return b"".join(map(xxhash.xxh64_digest, filler + entries + common))
 
 
 def _logistic(saved: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -165,10 +227,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     if not size.get((1, False)) or not size.get((0, False)):
         return None
     toxic, ordinary, common = _class_words(sample.filter("not calibrates"), size[1, False], size[0, False])
-    model = ToxicityModel(_dictionary(toxic, common), _dictionary(ordinary, common))
+    model = ToxicityModel(_dictionary(toxic, common), _dictionary(ordinary, common), frozenset(toxic + ordinary + common))
     seen = sample.filter("calibrates").select("toxic", _savings(F.col("text"), model).alias("saved")).toPandas()
     slope, middle = _logistic(seen["saved"].to_numpy(float), seen["toxic"].to_numpy(float))
-    return ToxicityModel(model.toxic, model.ordinary, slope, middle)
+    return replace(model, slope=slope, middle=middle)
 
 
 def toxicity_score(text: Column, model: ToxicityModel | None) -> Column:
