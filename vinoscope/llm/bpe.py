@@ -39,7 +39,7 @@ REMEMBERED = 300_000
 DECODED = 1 << 16
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the vocabulary file, as letter to byte."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in set(printable)]
@@ -50,7 +50,7 @@ class ByteBpe:
     """Encoder and decoder of one vocabulary."""
 
     def __init__(self, model: dict):
-        letters = _byte_letters()
+        letters = byte_letters()
         as_bytes = lambda token: bytes(letters[c] for c in token)
         vocabulary = {as_bytes(t): i for t, i in model["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
@@ -84,6 +84,7 @@ class ByteBpe:
                     self.longest[t[:size]] = self.vocabulary.get(t[:size], self.longest.get(t[:size - 1], -1))
             self.shorter[self.vocabulary[t]] = self.longest.get(t[:-1], -1)
         self.size = [len(t) for t in self.token]
+        self.longest_size = max(map(len, self.vocabulary))
 
         self.compatible = lru_cache(1 << 18)(self._compatible)
         self.cut_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -149,18 +150,19 @@ class ByteBpe:
             ids.append(token)
             if end == len(word):
                 return ids
-            at, rest = end, word[end:]
+            at, rest = end, word[end:end + self.longest_size]
             token = longest[rest[:path(rest)]]
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
         parts, start = [], 0
         for found in self.cut_special.finditer(text):
-            parts += [self._encode_plain(text[start:found.start()]), self.special[found[0]].to_bytes(4, "little")]
+            parts += [self.encode_plain(text[start:found.start()]), self.special[found[0]].to_bytes(4, "little")]
             start = found.end()
-        return b"".join([*parts, self._encode_plain(text[start:] if start else text)])
+        return b"".join([*parts, self.encode_plain(text[start:] if start else text)])
 
-    def _encode_plain(self, text: str) -> bytes:
+    def encode_plain(self, text: str) -> bytes:
+        """As :meth:`encode`, but names of special tokens are plain text."""
         known = self.chunks
         if len(known) > REMEMBERED:
             known.clear()

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinoscope.llm import archives, bpe, embeddings, exact_dedup, mixing, passages, pseudonyms, secrets, simhash, toxicity
+from vinoscope.llm import (
+    alignment, archives, bpe, embeddings, exact_dedup, languages, mixing, passages, periodic, pseudonyms, secrets, simhash, toxicity,
+)
 from vinoscope.session import run_dir
 
 #: Source weights in turn, and the mix's share of all words.
@@ -108,3 +110,36 @@ def pseudonyms_job(spark: SparkSession, source_dir: str, key: str = "vinoscope")
     kinds = F.transform("found", lambda f: f["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pseudonyms.KINDS]
     return replaced.select("doc_id", *counts, "text", "found")
+
+
+def tokenizer_alignment_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the tokens of two vocabularies end together in every document, and how common its links are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, source_dir, "documents"), bpe_model_path(), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = alignment.count_links(aligned.select(*aligned.columns, digest).drop("groups"), alignment.size_of(pieces))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The language of every document, learnt from the documents that are not held out."""
+    docs = _table(spark, source_dir, "documents")
+    model = languages.train_languages(docs.filter(for_training(F.col("doc_id"))))
+    found = docs.select("doc_id", (~for_training(F.col("doc_id"))).alias("held_out"), languages.language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.coalesce("found.language", F.lit("und")).alias("lang_pred"), "found.score")
+
+
+def periodic_runs_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the run with most periods, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # length / period of two runs compared exactly; runs are in order of start and period already
+    most = F.array_sort("runs", lambda a, b: F.coalesce(
+        *(F.when(x != y, F.when(x < y, -1).otherwise(1)) for x, y in (
+            (b["length"] * a["period"], a["length"] * b["period"]), (a["start"], b["start"]), (a["period"], b["period"]))),
+        F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.try_element_at(most, F.lit(1)).alias("best")
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best, "runs", "collapsed", lines.alias("lines")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"), _utf8_sha256(F.col("collapsed")).alias("collapsed_sha256"))
