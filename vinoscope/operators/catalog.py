@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -72,10 +73,12 @@ def add_kpis(df: DataFrame, params: CatalogParams = CatalogParams()) -> DataFram
     })
 
 
-def build_catalog(erp: DataFrame, web: DataFrame, links: DataFrame,
-                  params: CatalogParams = CatalogParams()) -> CatalogBuild:
+def build_catalog(erp: DataFrame, web: DataFrame, links: DataFrame, params: CatalogParams = CatalogParams(),
+                  keep: Sequence[str] = ()) -> CatalogBuild:
     """Clean the ERP, join it to the web shop with checks and derive the KPIs.
 
+    ``keep`` names further ERP columns to carry into the catalog.
+
     The checks on the three join keys run as one job before the lazy plan is
     returned; a repeated key raises :class:`JoinCardinalityError`.
     """
@@ -84,7 +87,7 @@ def build_catalog(erp: DataFrame, web: DataFrame, links: DataFrame,
     cleaned = clean.clean_erp(erp)
     linked = link_erp(cleaned, links, validate=None)
     attached = attach_web(linked, clean.clean_web(web), validate=None)
-    catalog = add_kpis(attached, params).select(*CATALOG_COLUMNS)
+    catalog = add_kpis(attached, params).select(*CATALOG_COLUMNS, *keep)
     coverage = joins.join_coverage(catalog)
     return CatalogBuild(catalog=catalog, register=clean.correction_register(erp),
                         web_audit=clean.web_filter_audit(web), coverage=coverage, params=params)

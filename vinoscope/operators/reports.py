@@ -30,15 +30,16 @@ def coverage_methods(listed: DataFrame) -> dict[str, object]:
 
 def coverage_comparison(listed: DataFrame, over: float = 12.0,
                         partitions: int | None = None) -> DataFrame:
-    """Per method: products above ``over`` months, their stock value, median and max coverage."""
+    """Per method: products above ``over`` months, their stock value, median and max coverage; both rows also without products."""
     lf = long_form(listed, coverage_methods(listed), name="method", value="coverage", keep=["stock_value"])
     agg = lf.groupBy("method").agg(
         F.count_if(F.col("coverage") > over).alias("products_over"),
         F.sum(F.when(F.col("coverage") > over, F.col("stock_value"))).alias("stock_value_over"),
         F.round(F.max("coverage"), 1).alias("max_months"))
     med = exact_quantiles(lf, "coverage", {"median_months": 0.5}, by=["method"], partitions=partitions)
-    return (agg.join(med.drop("n"), "method", "left")
-               .select("method", "products_over", "stock_value_over", F.round("median_months", 1).alias("median_months"),
+    methods = listed.sparkSession.createDataFrame([(m,) for m in coverage_methods(listed)], "method string")
+    return (methods.join(agg, "method", "left").join(med.drop("n"), "method", "left")
+               .select("method", F.coalesce("products_over", F.lit(0)).alias("products_over"), "stock_value_over", F.round("median_months", 1).alias("median_months"),
                        "max_months"))
 
 
@@ -115,3 +116,11 @@ def price_review(listed: DataFrame) -> DataFrame:
 def price_review_counts(listed: DataFrame) -> DataFrame:
     return listed.agg(F.count_if(F.col("price_suspect")).alias("suspect"),
                       F.count_if(~F.col("price_suspect")).alias("conforming"))
+
+
+def web_flag_conflicts(catalog: DataFrame) -> DataFrame:
+    """Products flagged for web sale without a web match, and products flagged off the web that have one."""
+    problem = (F.when((F.col("onsale_web") == 1) & F.col("sku").isNull(), "not_in_shop")
+               .when((F.col("onsale_web") == 0) & F.col("sku").isNotNull(), "not_for_sale"))
+    return catalog.withColumn("problem", problem).filter(F.col("problem").isNotNull()).select(
+        "product_id", "problem", "id_web", "stock_value", "total_sales")

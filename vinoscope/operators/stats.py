@@ -98,7 +98,7 @@ def histogram(df: DataFrame, value: Column, bins: int = 45, value_range: tuple[f
     without values.
 
     Without ``value_range`` the range is the data's minimum and maximum (widened
-    by 0.5 each side when they are equal). ``clip`` caps values before counting.
+    by 0.5 each side when they are equal), and without any value there are no bins. ``clip`` caps values before counting.
     Values outside a fixed range are not counted.
     """
     x = value
@@ -113,7 +113,7 @@ def histogram(df: DataFrame, value: Column, bins: int = 45, value_range: tuple[f
         if by:
             bounds = bounds.withColumn(by, F.explode(F.array(*[F.lit(g) for g in groups])))
     else:
-        stats = vals.groupBy(*keys).agg(F.min("x").alias("__min"), F.max("x").alias("__max"))
+        stats = vals.groupBy(*keys).agg(F.min("x").alias("__min"), F.max("x").alias("__max")).filter("__min IS NOT NULL")
         same = F.col("__min") == F.col("__max")
         bounds = stats.select(*keys, F.when(same, F.col("__min") - 0.5).otherwise(F.col("__min")).alias("__lo"),
                               F.when(same, F.col("__max") + 0.5).otherwise(F.col("__max")).alias("__hi"))
