@@ -7,6 +7,7 @@ vector or page, with digests of the operators' results where those are long.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,12 +105,18 @@ def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
                         secrets.spans_text(F.col("spans")).alias("spans"))
 
 
-def pseudonyms_job(spark: SparkSession, source_dir: str, key: str = "vinoscope") -> DataFrame:
-    """Every document with its personal data replaced, and how many values of each kind it had."""
+def pseudonyms_job(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced, and the kinds and pseudonyms of what was found, never the values.
+
+    The secret key comes from the caller or from PSEUDONYM_KEY. Without either, a random key links equal values
+    within this result only, and nobody can undo it.
+    """
+    key = key or os.environ.get("PSEUDONYM_KEY") or token_hex(32)
     replaced = pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), key)
     kinds = F.transform("found", lambda f: f["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pseudonyms.KINDS]
-    return replaced.select("doc_id", *counts, "text", "found")
+    shown = F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["pseudonym"].alias("pseudonym")))
+    return replaced.select("doc_id", *counts, "text", shown.alias("found"))
 
 
 def tokenizer_alignment_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ NATIONAL = (r"(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?![ .-]?\d)"
             r"|(?:\(0[1-9]\d{0,3}\)|0[1-9])(?:[ ./-]?\d){7,9}(?![ .-]?\d)")
 #: Values that may follow a phone or card number after a space, and are no part of it.
 NEXT = rf"{DATE}|{ADDRESS}|[A-Za-z0-9._%+-]{{1,64}}@"
-#: Kinds and their patterns, tried in this order at each place.
+#: Kinds and their patterns, tried in this order at each place. A domain has at most 127 labels.
 KINDS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}",
     "address": rf"(?<![\d.]){ADDRESS}",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d/.])[0-3]\d([/.])[01]\d\1(?:19|20)\d\d(?!\d)",
     "phone": (rf"\+[1-9](?:[ .()-]{{0,2}}\d){{6}}(?:(?![ -](?:{NEXT}|{NATIONAL}|\d{{4}}(?:[ -]\d{{4}}){{3}}(?![ -]\d{{4}}(?![\d-]))))[ .()-]{{0,2}}\d){{1,8}}(?!\d)"
@@ -92,23 +92,39 @@ def _is_card(text: Column) -> Column:
 
 
 def _cards_within(run: Column) -> Column:
-    """Cut a run of digit groups into card numbers and what stands around them, such as an expiry date or a security code."""
-    parts = F.regexp_extract_all(run, F.lit(r"\d+|[ -]"), F.lit(0))
-    joined = lambda i, n: F.array_join(F.slice(parts, i, n), "")
+    """Cut a run of digit groups into card numbers and what stands around them, such as an expiry date or a security code.
+
+    A card number starts with a group of four digits or more. The longest valid one at each place is found first, for each place
+    alone; then the leftmost are taken that do not overlap.
+    """
     piece = "struct<kind:string,original:string>"
 
-    def step(state: Column, i: Column) -> Column:
-        # Nineteen groups and the signs between them, at most; the longest valid number wins.
-        lengths = F.sequence(F.least(F.lit(37), F.size(parts) - i + 1), F.lit(1), F.lit(-1))
-        valid = F.filter(lengths, lambda n: F.regexp_like(joined(i, n), F.lit(r"^\d{4}.*\d$")) & _is_card(joined(i, n)))
-        cut = F.transform(F.array(F.coalesce(F.get(valid, F.lit(0)), F.lit(0))), lambda n: F.struct(
-            (i + F.greatest(n, F.lit(1))).alias("next"),
-            F.concat(state["pieces"], F.array(F.struct(F.when(n > 0, "card").alias("kind"), joined(i, F.greatest(n, F.lit(1))).alias("original"))
-                                              .cast(piece))).alias("pieces")))
-        return F.when(i < state["next"], state).otherwise(cut[0])
-
-    start = F.struct(F.lit(1).alias("next"), F.array().cast(f"array<{piece}>").alias("pieces"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(parts)), start, step, lambda state: state["pieces"])
+    def cut(parts: Column) -> Column:
+        joined = lambda i, n: F.array_join(F.slice(parts, i, n), "")
+
+        def longest(i: Column) -> Column:
+            # Nineteen digits and the signs between them, at most.
+            lengths = F.when(F.length(F.get(parts, i - 1)) >= 4, F.sequence(F.least(F.lit(37), F.size(parts) - i + 1), F.lit(1), F.lit(-1)))
+            valid = F.filter(lengths, lambda n: F.regexp_like(F.get(parts, i + n - 2), F.lit(r"\d")) & _is_card(joined(i, n)))
+            return F.struct(i.alias("start"), F.coalesce(F.get(valid, F.lit(0)), F.lit(0)).alias("size"))
+
+        cards = F.filter(F.transform(F.sequence(F.lit(1), F.size(parts)), longest), lambda c: c["size"] > 0)
+        none = F.array().cast("array<struct<start:int,size:int>>")
+        taken = F.aggregate(cards, F.struct(F.lit(1).alias("next"), none.alias("taken")), lambda s, c: F.when(c["start"] < s["next"], s).otherwise(
+            F.struct((c["start"] + c["size"]).alias("next"), F.concat(s["taken"], F.array(c)).alias("taken"))), lambda s: s["taken"])
+
+        def pieces(chosen: Column) -> Column:
+            end = lambda k: F.coalesce(F.get(chosen, k)["start"] + F.get(chosen, k)["size"], F.lit(1))
+            text = lambda kind, start, n: F.struct(kind.alias("kind"), joined(start, n).alias("original")).cast(piece)
+            around = F.flatten(F.transform(chosen, lambda c, k: F.array(
+                text(F.lit(None).cast("string"), end(k - 1), c["start"] - end(k - 1)), text(F.lit("card"), c["start"], c["size"]))))
+            last = end(F.size(chosen) - 1)
+            return F.concat(around, F.array(text(F.lit(None).cast("string"), last, F.size(parts) - last + 1)))
+
+        return F.transform(F.array(taken), pieces)[0]
+
+    # Bound to a name in this way, the groups are cut out once and not at each place.
+    return F.transform(F.array(F.regexp_extract_all(run, F.lit(r"\d+|[ -]"), F.lit(0))), cut)[0]
 
 
 def _date(text: Column) -> Column:

@@ -27,8 +27,10 @@ WEAK = {
     "login": rf"(?i:username|user|login|client_?id){NAMED}([A-Za-z0-9@._-]+)",
     "endpoint": r"""https?://[^\s"'<>]+()""",
 }
-#: What makes a credential together: a part, and the kinds that must all stand within its scope.
-TOGETHER = {"key": ["access"], "login": ["short", "endpoint"], "short": ["login", "endpoint"], "endpoint": ["login", "short"]}
+#: A password of any length.
+SECRET = ("short", "assign")
+#: What makes a credential together: a part, and what must all stand within its scope, each of one of some kinds.
+TOGETHER = {"key": [("access",)], "login": [SECRET, ("endpoint",)], "short": [("login",), ("endpoint",)], "endpoint": [("login",), SECRET]}
 #: Characters between two parts of a credential, at most.
 SCOPE = 400
 
@@ -45,12 +47,12 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
         F.array().cast("array<struct<kind:string,gap:int,size:int,value:int>>"))
 
 
-def _near(parts: DataFrame, kind: str, partner: str) -> DataFrame:
-    """Parts of one kind with a part of the other kind in their scope."""
+def _near(parts: DataFrame, kind: str, partners: tuple[str, ...]) -> DataFrame:
+    """Parts of one kind with a part of one of the other kinds in their scope."""
     cells = lambda first, last: F.explode(F.sequence(F.floor(first / SCOPE), F.floor(last / SCOPE)))
     a = parts.filter(F.col("kind") == kind).withColumn(
         "cell", cells(F.col("start") - SCOPE, F.col("end") + SCOPE))
-    b = parts.filter(F.col("kind") == partner).select(
+    b = parts.filter(F.col("kind").isin(*partners)).select(
         F.col("row").alias("its_row"), cells(F.col("start"), F.col("end")).alias("its_cell"), F.col("start").alias("its_start"), F.col("end").alias("its_end"))
     close = (F.col("its_start") <= F.col("end") + SCOPE) & (F.col("its_end") >= F.col("start") - SCOPE)
     return (a.join(b, (F.col("row") == F.col("its_row")) & (F.col("cell") == F.col("its_cell")) & close, "left_semi")
