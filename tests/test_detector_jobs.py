@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from vinoscope.operators import detect, evaluate
+from vinoscope.operators import detect, evaluate, iforest
 from vinoscope.operators.iforest import isolation_forest, tree_samples
 from vinoscope.operators.lof import brute_force_lof, local_outlier_factor
 from vinoscope.plans import detector_jobs as dj
@@ -71,6 +71,21 @@ def test_isolation_forest_laws(spark, small_dir):
     assert top.flag
 
 
+def test_forests_of_many_groups_need_no_broadcast(spark, monkeypatch):
+    rows = [(i, None if i % 50 == 0 else f"f{i % 50}", None if i % 97 == 0 else [float(i % 31), float(i * i % 101)], i % 3 or None)
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "product_id long, family string, features array<double>, extra int")
+    run = lambda: {r.product_id: r for r in isolation_forest(df, by=["family"], trees=10).collect()}
+    broadcast = run()
+    monkeypatch.setattr(iforest, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(iforest, "SLICE_ROWS", 15)
+    monkeypatch.setattr(iforest, "_score_by_broadcast", None)
+    by_group = run()
+    assert len(by_group) == 2000 and sum(r.score is None for r in by_group.values()) == 21
+    for i, r in broadcast.items():
+        assert by_group[i].score == pytest.approx(r.score) and (by_group[i].flag, by_group[i].extra) == (r.flag, r.extra)
+
+
 def test_lof_matches_brute_force(spark, small_dir):
     feats = detect.price_features(dj.base_frame(spark, small_dir)).select("product_id", "features")
     got = {r.product_id: r.lof for r in local_outlier_factor(feats, leaf_size=32).collect()}

@@ -135,15 +135,15 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], whisker: float = 1.5
     vals = df.filter(F.col(value).isNotNull())
     q = exact_quantiles(vals, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, method=quantile_method)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    # One row per group: the quartile table is as small as the number of groups.
-    joined = vals.join(F.broadcast(q), list(by))
+    # No broadcast hints: with a free ``by`` there may be many groups, and Spark knows their size at run time.
+    joined = vals.join(q, list(by))
     lo_fence = F.col("q1") - whisker * F.col("iqr")
     hi_fence = F.col("q3") + whisker * F.col("iqr")
     whiskers = joined.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(F.when(F.col(value) >= lo_fence, F.col(value))).alias("lower_whisker"),
         F.max(F.when(F.col(value) <= hi_fence, F.col(value))).alias("upper_whisker"))
-    outl = joined.join(F.broadcast(whiskers.select(*by, "lower_whisker", "upper_whisker")), list(by)).groupBy(*by).agg(
+    outl = joined.join(whiskers.select(*by, "lower_whisker", "upper_whisker"), list(by)).groupBy(*by).agg(
         F.count_if((F.col(value) < F.col("lower_whisker")) | (F.col(value) > F.col("upper_whisker")))
          .alias("outliers"))
     return (whiskers.join(q.drop("n"), list(by)).join(outl, list(by))
