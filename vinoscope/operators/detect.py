@@ -76,7 +76,13 @@ def iqr_fences(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = (),
 def iqr_flag(df: DataFrame, col: str, k: float = 1.5, by: Sequence[str] = (), method: str = "buffer",
              out: str = "flag", keep_fences: bool = False) -> DataFrame:
     """Strictly outside the interquartile fences; a value on a fence is not flagged."""
-    j = join_stats(df, iqr_fences(df, col, k, by, method), by)
+    return flag_outside(df, col, iqr_fences(df, col, k, by, method), by, out, keep_fences)
+
+
+def flag_outside(df: DataFrame, col: str, fences: DataFrame, by: Sequence[str] = (), out: str = "flag",
+                 keep_fences: bool = False) -> DataFrame:
+    """Flag values strictly outside given fences; a group without fences has no flags."""
+    j = join_stats(df, fences, by)
     x = F.col(col)
     flag = F.coalesce((x < F.col("fence_low")) | (x > F.col("fence_high")), F.lit(False))
     j = j.withColumn(out, flag)

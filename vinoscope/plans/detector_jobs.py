@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from vinoscope.operators import detect, evaluate
 from vinoscope.operators.iforest import isolation_forest
 from vinoscope.operators.joins import listed
 from vinoscope.operators.lof import local_outlier_factor
+from vinoscope.operators.quartile_store import store_quartiles, stored_fences
 from vinoscope.plans.catalog_jobs import EVALUATION_BASE_SQL, catalog_frame, with_catalog
 from vinoscope.session import materialize, run_dir
 from vinoscope.sources.extracts import read_extracts
@@ -47,6 +49,21 @@ def family_iqr_flags_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return detect.iqr_flag(base, "price", by=["product_type"]).select("product_id", "product_type", "price", "flag")
 
 
+def stored_family_fences_job(spark: SparkSession, source_dir: str, store: str | None = None,
+                             day: dt.date | None = None) -> DataFrame:
+    """Flag prices outside their family's fences over all days in ``store``, after adding this extract as ``day``.
+
+    Run daily with the same ``store``, it reads the new extract and one small sketch per family and earlier day. By
+    default the store is new and the day is today.
+    """
+    base = base_frame(spark, source_dir)
+    store = store or run_dir(spark, "price-quartiles")
+    store_quartiles(base, "price", ["product_type"], day or dt.date.today(), store)
+    fences = stored_fences(spark, store, ["product_type"]).drop("n", "q1", "q3")
+    return detect.flag_outside(base, "price", fences, ["product_type"], keep_fences=True).select(
+        "product_id", "product_type", "price", "flag", "fence_low", "fence_high")
+
+
 def gross_ratio_flags_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return detect.gross_ratio_flag(base_frame(spark, source_dir)).select(
         "product_id", "price", "purchase_price", "flag")
