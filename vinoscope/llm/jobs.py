@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinoscope.llm import (
-    alignment, archives, bpe, embeddings, exact_dedup, languages, mixing, passages, periodic, pseudonyms, secrets, simhash, toxicity,
+    alignment, archives, bpe, embeddings, exact_dedup, languages, linked_values, mixing, passages, periodic, pseudonyms, secrets, simhash, toxicity,
 )
 from vinoscope.session import run_dir
 
@@ -105,14 +105,23 @@ def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
                         secrets.spans_text(F.col("spans")).alias("spans"))
 
 
+def pseudonym_key(key: str | None = None) -> str:
+    """The secret key that the caller gives, or PSEUDONYM_KEY, or a random one that serves this run only."""
+    return key or os.environ.get("PSEUDONYM_KEY") or token_hex(32)
+
+
+def pseudonymised_documents_job(spark: SparkSession, source_dir: str, key: str | None = None, values_path: str | None = None) -> DataFrame:
+    """Every document with personal values replaced; the values go to a table of their own at ``values_path``."""
+    return linked_values.replace_values(_table(spark, source_dir, "documents"), pseudonym_key(key), values_path or run_dir(spark, "personal-values"))
+
+
 def pseudonyms_job(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced, and the kinds and pseudonyms of what was found, never the values.
 
     The secret key comes from the caller or from PSEUDONYM_KEY. Without either, a random key links equal values
     within this result only, and nobody can undo it.
     """
-    key = key or os.environ.get("PSEUDONYM_KEY") or token_hex(32)
-    replaced = pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), key)
+    replaced = pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), pseudonym_key(key))
     kinds = F.transform("found", lambda f: f["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in pseudonyms.KINDS]
     shown = F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["pseudonym"].alias("pseudonym")))
