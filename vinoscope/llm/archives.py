@@ -15,7 +15,7 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -142,7 +142,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             batch[c] for c in ("id", "url", "payload", "digest", "refers_to"))))
         for first in records:
             uri = f"{folder}/{uuid.uuid4().hex}.zip"
-            n = write_package(uri, _chain(first, records))
+            # Unlike a generator with "yield from", a chain leaves the other records open when a full package drops it.
+            n = write_package(uri, chain([first], records))
             yield pa.RecordBatch.from_pydict({"package": [uri], "records": pa.array([n], pa.int64())})
 
     storage, path = _storage(folder)
@@ -150,11 +151,6 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     return materialize(marked.mapInArrow(write, "package string, records long"))
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archives(packages: DataFrame) -> DataFrame:
     """All records of the packages named in the column ``package``.
 
