@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from statistics import NormalDist
 
 import pytest
@@ -72,3 +73,10 @@ def test_normality_job_tests_each_family(spark, small_dir):
     got = sj.price_normality_test_job(spark, small_dir).collect()
     assert len({r.product_type for r in got}) > 1 and {r.variable for r in got} == {"net_price", "log_net_price"}
     assert all(1 <= r.sample_rows <= 500 for r in got)
+
+
+def test_no_task_ranks_all_rows_of_a_frequent_value(spark):
+    rows = spark.range(0, 8000, 1, 8).selectExpr("id", "'x' AS col", "if(id % 10 = 0, id, 0D) AS value")
+    ranked = stats.average_ranks(rows, tasks=4).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(r.task for r in ranked).values()) < 2000
+    assert {r.id: r["rank"] for r in ranked} == {i: 3601.0 if i % 10 or not i else 7201.0 + i // 10 for i in range(8000)}

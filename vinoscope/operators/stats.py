@@ -20,6 +20,11 @@ from vinoscope.functions.normal import filliben_position, shapiro_wilk, with_nor
 from vinoscope.operators.ranking import exact_quantiles, global_running, value_ranks
 from vinoscope.session import materialize, ship_library
 
+#: Ranks of values that more than one row in so many has are broadcast: fewer than this number per column.
+COMMON = 1000
+#: Values that one task joins to their ranks, about.
+TASK_ROWS = 500_000
+
 
 def long_form(df: DataFrame, columns: dict[str, Column], name: str = "variable", value: str = "x",
               keep: Sequence[str] = ()) -> DataFrame:
@@ -204,19 +209,34 @@ def _pearson_complete(data: DataFrame, cols: Sequence[str], out: str, count_name
     return wide.select(F.inline(items))
 
 
+def average_ranks(lf: DataFrame, tasks: int, partitions: int | None = None) -> DataFrame:
+    """Replace ``value`` by its ``rank`` within ``col``, tied values taking the average of their ranks.
+
+    Values of more than one row in ``COMMON`` are broadcast with their ranks, so no task gets all
+    rows of a frequent value. The others meet their ranks in ``tasks`` tasks.
+    """
+    ranks = value_ranks(lf, "value", by=["col"], partitions=partitions).withColumn(
+        "rank", F.col("before") + (F.col("cnt") + 1) / 2.0)
+    common = F.broadcast(ranks.filter(F.col("cnt") * COMMON > F.col("n")).select("col", "value", "rank"))
+    rare = lf.join(common, ["col", "value"], "left_anti").repartition(tasks, "col", "value")
+    both = lf.join(common, ["col", "value"]).unionByName(rare.join(ranks.select("col", "value", "rank"), ["col", "value"]))
+    return both.drop("value")
+
+
 def spearman_matrix(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Pearson correlation of average ranks, on rows complete in all columns.
 
     All columns are ranked in one pass: the complete rows get a stable row id
     and are checkpointed, unpivoted to (row, column, value), ranked per column
-    over distinct values, joined back and pivoted to one row per input row.
+    over distinct values, and gathered to one row per input row. The number of
+    tasks follows that of the rows, so that a task's memory does not grow with them.
     """
     data = materialize(df.select(*[F.col(c).cast("double") for c in cols]).dropna()
                        .withColumn("__rid", F.monotonically_increasing_id()))
     lf = long_form(data, {c: F.col(c) for c in cols}, name="col", value="value", keep=["__rid"])
-    ranks = value_ranks(lf, "value", by=["col"], partitions=partitions).select(
-        "col", "value", (F.col("before") + (F.col("cnt") + 1) / 2.0).alias("rank"))
-    wide = lf.join(ranks, ["col", "value"]).groupBy("__rid").pivot("col", list(cols)).agg(F.first("rank"))
+    tasks = data.count() * len(cols) // TASK_ROWS + 1
+    wide = average_ranks(lf, tasks, partitions).repartition(tasks, "__rid").groupBy("__rid").agg(
+        *[F.max(F.when(F.col("col") == c, F.col("rank"))).alias(c) for c in cols])
     return pearson_matrix(wide, cols, "complete", out="spearman").drop("complete_rows")
 
 
