@@ -132,3 +132,11 @@ def test_detector_comparison_laws(spark, small_dir):
         assert summary[method].accepted == (recall >= 0.85 - 1e-9 and fp <= 3 + 1e-9)
     assert {(r.method, r.error_type) for r in tables["recall_by_type"].collect()} == {
         (m, t) for m in dj.METHODS for t in ("times_10", "over_10", "digit_swap", "cost_copied")}
+
+
+def test_rows_meet_the_statistics_of_their_group_without_a_shuffle(spark):
+    rows = spark.range(5_000_000).withColumn("g", F.when(F.col("id") % 3 > 0, F.col("id") % 3))
+    joined = detect.join_stats(rows, rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")), ["g"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {(r.g, r.n) for r in joined.select("g", "n").distinct().collect()} == {(None, 1666667), (1, 1666667), (2, 1666666)}
