@@ -140,3 +140,12 @@ def test_rows_meet_the_statistics_of_their_group_without_a_shuffle(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {(r.g, r.n) for r in joined.select("g", "n").distinct().collect()} == {(None, 1666667), (1, 1666667), (2, 1666666)}
+
+
+def test_forest_passes_rows_without_features_that_come_alone(spark):
+    schema = "product_id long, features array<double>"
+    known = spark.createDataFrame([(i, [float(i % 7), float(i)]) for i in range(40)], schema)
+    unknown = spark.createDataFrame([(i, None) for i in range(40, 50)], schema)
+    got = {r.product_id: r for r in isolation_forest(known.unionByName(unknown), trees=5).collect()}
+    assert len(got) == 50
+    assert all((got[i].score is None) == (i >= 40) for i in got) and not any(got[i].flag for i in range(40, 50))
