@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,23 @@ def test_forest_passes_rows_without_features_that_come_alone(spark):
     got = {r.product_id: r for r in isolation_forest(known.unionByName(unknown), trees=5).collect()}
     assert len(got) == 50
     assert all((got[i].score is None) == (i >= 40) for i in got) and not any(got[i].flag for i in range(40, 50))
+
+
+def test_close_rows_walk_the_trees_together_to_the_same_leaves(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(3000, 3)), 2)
+    x[:500] = x[0]
+    nodes = [iforest.grow_forest(x, rng.choice(len(x), 64, replace=False)[None, :], 6, rng).assign(tree=t, sample_size=64) for t in range(20)]
+    forest = iforest._pack(pd.concat(nodes), ())[()]
+
+    def path(tree, row):
+        node = tree.iloc[0]
+        while node.feature >= 0:
+            node = tree.iloc[int(node.left if row[int(node.feature)] < node.threshold else node.right)]
+        return node.depth + iforest.average_path(node["size"])
+
+    monkeypatch.setattr(iforest, "AT_ONCE", 300)
+    got = iforest.path_lengths(forest, x)
+    for i in range(0, len(x), 100):
+        assert got[i] == pytest.approx(np.mean([path(tree, x[i]) for tree in nodes]))
+    assert len(iforest.path_lengths(forest, x[:0])) == 0
