@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from vinoscope.operators import detect, joins
 from vinoscope.operators.concentration import concentration, pareto_curve
 from vinoscope.operators.joins import JoinCardinalityError, checked_join, skew_tolerant_left_join
 from vinoscope.operators.ranking import exact_quantiles, global_running, rank_within_groups, value_ranks
@@ -85,3 +87,28 @@ def test_skew_tolerant_left_join_equals_left_join(spark):
     got = sorted(skew_tolerant_left_join(left, right, "id_web", "sku").collect())
     want = sorted(left.join(right, left.id_web == right.sku, "left").collect())
     assert got == want
+
+
+def test_many_keys_are_checked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_KEYS", 50)
+    keys = spark.range(1000).select(F.col("id").alias("key"))
+    assert joins.spread(keys).rdd.getNumPartitions() == 21
+    joins.assert_unique([(keys, "key", "left"), (keys, "key", "right")])
+    with pytest.raises(joins.JoinCardinalityError, match="right: 1 repeated keys, e.g. '7'"):
+        joins.assert_unique([(keys, "key", "left"), (keys.union(keys.filter("key = 7")), "key", "right")])
+
+
+def test_group_quantile_is_exact_though_few_values_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr(detect, "BRACKET", 100)
+    ranked = []
+    monkeypatch.setattr(detect, "exact_quantiles", lambda df, *args, **kwargs: ranked.append(df) or exact_quantiles(df, *args, **kwargs))
+    rows = spark.range(40_000).select(
+        (F.col("id") % 4).alias("g"),
+        F.when(F.col("id") % 11 > 0, F.when(F.col("id") % 4 == 2, F.lit(1.5)).otherwise(F.pmod(F.hash("id"), F.lit(10**6)) / 7)).alias("v"))
+    few = spark.createDataFrame([(9, 1.0), (9, 2.0), (9, None), (10, None)], "g long, v double")
+    df = rows.union(few)
+    for p in (0.0, 0.3, 0.95, 1.0):
+        got = {r.g: r.q for r in detect.group_quantile(df, "v", p, "q", ["g"]).collect()}
+        want = {r.g: r.q for r in df.filter("v IS NOT NULL").groupBy("g").agg(F.percentile("v", p).alias("q")).collect()}
+        assert got == pytest.approx(want, rel=1e-12) and len(got) == 5
+        assert ranked[-1].select("g", "v").distinct().count() < 4_000
